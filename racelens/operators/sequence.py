@@ -68,6 +68,7 @@ def blocked_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], block
       this row and every earlier one (nulls count as 0; use a count to tell).
     - ``prev_<c>`` for each ``carry`` column: its value at the previous row,
       null at the first row.
+    - ``seq_len``: number of rows of the key.
     """
     sums = dict(sums or {})
     keys = list(keys)
@@ -93,6 +94,7 @@ def blocked_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], block
     blocks = blocks.select(
         *keys, "_blk",
         F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_off"),
+        F.sum("_bn").over(Window.partitionBy(*keys)).alias("seq_len"),
         *[F.sum(f"_bs_{name}").over(before).alias(f"_bo_{name}") for name in sums],
         *[F.lag(f"_bl_{c}").over(wk).alias(f"_bp_{c}") for c in carry],
     )
@@ -144,6 +146,28 @@ def trailing_frame(scanned: DataFrame, keys: Sequence[str], width: int, names: S
     }).drop(*[f"back_{n}" for n in names])
 
 
+def trailing_frames(scanned: DataFrame, keys: Sequence[str], widths: Mapping[int, Sequence[str]]) -> DataFrame:
+    """Several trailing frames in one pass: ``win<w>_<name>`` for each width."""
+    keys = list(keys)
+    size = max(POSITION_BLOCK, max(widths))
+    widest = max(widths)
+    pos = F.col("ordinal") - 1
+    own = F.floor(pos / F.lit(size))
+    halo = (pos % F.lit(size)) >= F.lit(size - widest)
+    copies = F.when(halo, F.array(F.struct(own.alias("b"), F.lit(False).alias("h")),
+                                  F.struct((own + 1).alias("b"), F.lit(True).alias("h"))))\
+        .otherwise(F.array(F.struct(own.alias("b"), F.lit(False).alias("h"))))
+    y = scanned.withColumn("_copy", F.explode(copies))
+    y = y.withColumns({"_b2": F.col("_copy.b"), "_halo": F.col("_copy.h")}).drop("_copy")
+    w2 = Window.partitionBy(*keys, "_b2").orderBy("ordinal")
+    out = {}
+    for width, names in widths.items():
+        for n in names:
+            back = F.when(F.col("ordinal") > width, F.lag(f"cum_{n}", width).over(w2))
+            out[f"win{width}_{n}"] = F.col(f"cum_{n}") - F.coalesce(back, F.lit(0))
+    return y.withColumns(out).where(~F.col("_halo")).drop("_b2", "_halo")
+
+
 def frame_mean(total_units: Column, count: Column) -> Column:
     """Mean from an exact total in millionths and a count (null on 0)."""
     return F.try_divide(total_units.cast("double"), count.cast("double") * F.lit(float(UNITS)))

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from racelens.plans import charts
+from racelens.plans import charts, history
+from racelens.plans import insights as _insights
 from racelens.sources.history import clean_race_history, read_race_history
 
 
@@ -124,3 +125,127 @@ def time_between_races(spark, tables_dir):
 
 def text_learning_curves(spark, tables_dir):
     return charts.text_learning_curves(races(spark, tables_dir))
+
+
+
+
+
+def win_streaks(spark, tables_dir):
+    return history.win_streaks(races(spark, tables_dir))
+
+
+def practice_sessions(spark, tables_dir):
+    return history.practice_sessions(races(spark, tables_dir))
+
+
+def race_gaps(spark, tables_dir):
+    return history.race_gaps(races(spark, tables_dir))
+
+
+def speed_percentiles(spark, tables_dir):
+    return history.speed_percentiles(races(spark, tables_dir))
+
+
+def text_attempt_summary(spark, tables_dir):
+    return history.text_attempt_summary(races(spark, tables_dir))
+
+
+def weekly_speed_deviation(spark, tables_dir):
+    return history.weekly_speed_deviation(races(spark, tables_dir))
+
+
+def monthly_summary(spark, tables_dir):
+    return history.monthly_summary(races(spark, tables_dir))
+
+
+def equal_width_speed_histogram(spark, tables_dir):
+    return history.equal_width_speed_histogram(races(spark, tables_dir))
+
+
+def approx_distinct_texts(spark, tables_dir):
+    return history.approx_distinct_texts(races(spark, tables_dir))
+
+
+def approx_speed_percentiles(spark, tables_dir):
+    return history.approx_speed_percentiles(races(spark, tables_dir))
+
+
+
+def speed_distribution_insights(spark, tables_dir):
+    return _insights.speed_distribution_insights(races(spark, tables_dir))
+
+
+def accuracy_distribution_insights(spark, tables_dir):
+    return _insights.accuracy_distribution_insights(races(spark, tables_dir))
+
+
+def monthly_trend_insights(spark, tables_dir):
+    return _insights.monthly_trend_insights(races(spark, tables_dir))
+
+
+def daily_insights(spark, tables_dir):
+    return _insights.daily_insights(races(spark, tables_dir))
+
+
+def rolling_form_insights(spark, tables_dir):
+    return _insights.rolling_form_insights(races(spark, tables_dir))
+
+
+def rank_insights(spark, tables_dir):
+    return _insights.rank_insights(races(spark, tables_dir))
+
+
+def hourly_insights(spark, tables_dir):
+    return _insights.hourly_insights(races(spark, tables_dir))
+
+
+def speed_accuracy_insights(spark, tables_dir):
+    return _insights.speed_accuracy_insights(races(spark, tables_dir))
+
+
+def win_insights(spark, tables_dir):
+    return _insights.win_insights(races(spark, tables_dir))
+
+
+def text_insights(spark, tables_dir):
+    return _insights.text_insights(races(spark, tables_dir))
+
+
+def consistency_insights(spark, tables_dir):
+    return _insights.consistency_insights(races(spark, tables_dir))
+
+
+def accuracy_by_rank_insights(spark, tables_dir):
+    return _insights.accuracy_by_rank_insights(races(spark, tables_dir))
+
+
+def accuracy_progress_insights(spark, tables_dir):
+    return _insights.accuracy_progress_insights(races(spark, tables_dir))
+
+
+def speed_by_rank_insights(spark, tables_dir):
+    return _insights.speed_by_rank_insights(races(spark, tables_dir))
+
+
+def field_size_insights(spark, tables_dir):
+    return _insights.field_size_insights(races(spark, tables_dir))
+
+
+def learning_insights(spark, tables_dir):
+    return _insights.learning_insights(races(spark, tables_dir))
+
+
+def most_raced_texts_insights(spark, tables_dir):
+    return _insights.most_raced_texts_insights(races(spark, tables_dir))
+
+
+def momentum_insights(spark, tables_dir):
+    return _insights.momentum_insights(races(spark, tables_dir))
+
+
+def extremes_insights(spark, tables_dir):
+    return _insights.extremes_insights(races(spark, tables_dir))
+
+
+def rest_session_insights(spark, tables_dir):
+    return _insights.rest_session_insights(races(spark, tables_dir))
