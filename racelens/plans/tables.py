@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from racelens.plans import charts, history
+from racelens.plans import exports as _exports
+from racelens.plans import requests as _requests
 from racelens.plans import insights as _insights
+from racelens.sources import exports as _export_source
 from racelens.sources.history import clean_race_history, read_race_history
 
 
@@ -249,3 +252,31 @@ def extremes_insights(spark, tables_dir):
 
 def rest_session_insights(spark, tables_dir):
     return _insights.rest_session_insights(races(spark, tables_dir))
+
+
+def _exports_table(spark, tables_dir):
+    return _export_source.read_race_exports(spark, exports_path(tables_dir))
+
+
+def validate_race_exports(spark, tables_dir):
+    return _export_source.validate_race_exports(_exports_table(spark, tables_dir))
+
+
+def load_race_exports(spark, tables_dir):
+    return _export_source.load_race_exports(_exports_table(spark, tables_dir))
+
+
+def export_career_stats(spark, tables_dir):
+    parsed, loaded = _exports.parsed_and_loaded(_exports_table(spark, tables_dir))
+    return _exports.export_career_stats(parsed, loaded)
+
+
+def merge_exports_into_history(spark, tables_dir):
+    ex = _exports_table(spark, tables_dir)
+    return _exports.merge_exports_into_history(races(spark, tables_dir), _export_source.load_race_exports(ex), ex)
+
+
+def report_request_outcomes(spark, tables_dir):
+    reqs = spark.read.parquet(requests_path(tables_dir))
+    verdicts = _export_source.validate_race_exports(_exports_table(spark, tables_dir))
+    return _requests.report_request_outcomes(reqs, verdicts, races(spark, tables_dir))
