@@ -280,3 +280,23 @@ def report_request_outcomes(spark, tables_dir):
     reqs = spark.read.parquet(requests_path(tables_dir))
     verdicts = _export_source.validate_race_exports(_exports_table(spark, tables_dir))
     return _requests.report_request_outcomes(reqs, verdicts, races(spark, tables_dir))
+
+
+def insight_sentences(spark, tables_dir):
+    from racelens.plans.sentences import insight_sentences as render
+    return render(races(spark, tables_dir))
+
+
+def dashboard_report_batch(spark, tables_dir):
+    from racelens.plans.batch import dashboard_report_rows
+    return dashboard_report_rows(races(spark, tables_dir))
+
+
+def serve_report_requests(spark, tables_dir):
+    from racelens.plans.serving import serve_report_requests as serve
+    ex = _exports_table(spark, tables_dir)
+    parsed, loaded = _exports.parsed_and_loaded(ex)
+    verdicts = parsed.select("export_id", "status", "data_lines")
+    r = races(spark, tables_dir)
+    outcomes = _requests.report_request_outcomes(spark.read.parquet(requests_path(tables_dir)), verdicts, r)
+    return serve(outcomes, r, loaded)

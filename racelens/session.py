@@ -43,16 +43,29 @@ def get_session(app: str = "racelens", master: str | None = None,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    It is read from ``spark.checkpoint.dir``, which a cluster sets to shared
-    storage. Only when it is unset (a local run) is a fresh local folder taken.
+    It is the folder named by ``spark.checkpoint.dir``, which a cluster sets to
+    shared storage. Only a local-mode session with no such setting gets a fresh
+    local folder; on a cluster the setting is required.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured
-    folder = spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder
-    folder = tempfile.mkdtemp(prefix="racelens-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
+        configured = tempfile.mkdtemp(prefix="racelens-ckpt-")
+        spark.conf.set("spark.checkpoint.dir", configured)
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir()
+
+
+def cut_lineage(df):
+    """Materializes ``df`` in the checkpoint folder and returns a DataFrame reading it.
+
+    Later plans start from the saved rows: a lost executor does not recompute
+    anything upstream, and large report sets plan quickly.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
