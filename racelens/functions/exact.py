@@ -1,9 +1,9 @@
 """Exact sums and means.
 
-Speeds and accuracies are summed as decimals with six places, so a mean does
-not depend on partitioning or row order and equal means compare equal. The
-decimal sum is turned into a double only once, at the end. Values with more
-than six places are rounded to six before summing.
+Speeds and accuracies are summed as exact integers of millionths, so a mean
+does not depend on partitioning or row order and equal means compare equal.
+The total is turned into a double only once, at the end. Values with more than
+six decimal places are rounded to six before summing.
 """
 
 from __future__ import annotations
@@ -31,8 +31,13 @@ def exact_sum(c: str | Column) -> Column:
 
 
 def exact_mean(c: str | Column) -> Column:
-    """Mean of the non-null values, null when there are none."""
-    return F.try_divide(exact_sum(c).cast("double"), F.count(col_(c)))
+    """Mean of the non-null values, null when there are none.
+
+    The total is exact in millionths; the mean is one correctly rounded
+    division of that total by ``count * 10^6``.
+    """
+    total = F.sum((micro(c) * F.lit(1_000_000)).cast(DecimalType(20, 0)))
+    return F.try_divide(total.cast("double"), F.count(col_(c)).cast("double") * F.lit(1e6))
 
 
 def round_half_even(c: str | Column, places: int = 2) -> Column:

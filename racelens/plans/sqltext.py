@@ -3,8 +3,8 @@ DataFrame analyses, for the check queries kept beside each analysis."""
 
 
 def mean(x: str) -> str:
-    """Exact mean: six-place decimal sum over the non-null count."""
-    return f"(CAST(SUM(CAST({x} AS DECIMAL(18,6))) AS DOUBLE) / NULLIF(COUNT({x}), 0))"
+    """Exact mean: total in integer millionths over ``count * 10^6``."""
+    return f"(CAST(SUM({units(x)}) AS DOUBLE) / NULLIF(CAST(COUNT({x}) AS DOUBLE) * 1e6, 0))"
 
 
 def units(x: str) -> str:

@@ -1,0 +1,62 @@
+"""Batch-keyed tables written from ``foreachBatch``.
+
+Each micro-batch writes its output under ``<table>/batch_id=<id>`` with
+overwrite, then a marker under ``_commits/batch_id=<id>``. A replayed batch
+(after a stop between writing and the stream's own commit) rewrites the same
+folders with the same rows, so output is exactly-once. Readers see only
+batches that have a marker.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+COMMITS = "_commits"
+
+
+def batch_path(root: str, table: str, batch_id: int) -> str:
+    return f"{root.rstrip('/')}/{table}/batch_id={batch_id}"
+
+
+def write_batch(df: DataFrame, root: str, table: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(batch_path(root, table, batch_id))
+
+
+def commit_batch(spark: SparkSession, root: str, batch_id: int) -> None:
+    spark.range(1).select(F.lit(batch_id).cast("long").alias("committed")).write.mode("overwrite")\
+        .parquet(batch_path(root, COMMITS, batch_id))
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
+def committed_ids(spark: SparkSession, root: str) -> DataFrame:
+    path = f"{root.rstrip('/')}/{COMMITS}"
+    if not _exists(spark, path):
+        return spark.createDataFrame([], "batch_id long")
+    return spark.read.parquet(path).select(F.col("batch_id").cast("long").alias("batch_id")).distinct()
+
+
+def read_committed(spark: SparkSession, root: str, table: str, schema: str | None = None,
+                   before: int | None = None) -> DataFrame | None:
+    """Rows of all committed batches of ``table`` (optionally only ids < ``before``);
+    None when nothing was written yet."""
+    path = f"{root.rstrip('/')}/{table}"
+    if not _exists(spark, path):
+        return None
+    reader = spark.read
+    if schema:
+        reader = reader.schema(schema)
+    rows = reader.parquet(path).withColumn("batch_id", F.col("batch_id").cast("long"))
+    ids = committed_ids(spark, root)
+    if before is not None:
+        ids = ids.where(F.col("batch_id") < before)
+    return rows.join(F.broadcast(ids), "batch_id", "left_semi")
