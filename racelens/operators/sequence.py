@@ -138,18 +138,20 @@ def with_lagged_totals(scanned: DataFrame, keys: Sequence[str], width: int, name
     return y.where(~F.col("_halo")).drop("_b2", "_halo")
 
 
-def trailing_frame(scanned: DataFrame, keys: Sequence[str], width: int, names: Sequence[str]) -> DataFrame:
+def trailing_frame(scanned: DataFrame, keys: Sequence[str], width: int, names: Sequence[str],
+                   block_rows: int = POSITION_BLOCK) -> DataFrame:
     """Adds ``win_<name>``: the total over the last ``width`` rows (fewer at the start)."""
-    y = with_lagged_totals(scanned, keys, width, names)
+    y = with_lagged_totals(scanned, keys, width, names, block_rows)
     return y.withColumns({
         f"win_{n}": F.col(f"cum_{n}") - F.coalesce(F.col(f"back_{n}"), F.lit(0)) for n in names
     }).drop(*[f"back_{n}" for n in names])
 
 
-def trailing_frames(scanned: DataFrame, keys: Sequence[str], widths: Mapping[int, Sequence[str]]) -> DataFrame:
+def trailing_frames(scanned: DataFrame, keys: Sequence[str], widths: Mapping[int, Sequence[str]],
+                    block_rows: int = POSITION_BLOCK) -> DataFrame:
     """Several trailing frames in one pass: ``win<w>_<name>`` for each width."""
     keys = list(keys)
-    size = max(POSITION_BLOCK, max(widths))
+    size = max(block_rows, max(widths))
     widest = max(widths)
     pos = F.col("ordinal") - 1
     own = F.floor(pos / F.lit(size))
