@@ -2,7 +2,7 @@
 
 import pytest
 
-from racelens.plans import charts, history, tables
+from racelens.plans import charts, history, insights_sql, tables
 from racelens.sources import history as history_source
 from tests.compare import diff
 
@@ -39,6 +39,26 @@ CHECKED = {
     "weekly_speed_deviation": history.WEEKLY_SPEED_DEVIATION_SQL,
     "monthly_summary": history.MONTHLY_SUMMARY_SQL,
     "equal_width_speed_histogram": history.EQUAL_WIDTH_SPEED_HISTOGRAM_SQL,
+    "speed_distribution_insights": insights_sql.SPEED_DISTRIBUTION_INSIGHTS_SQL,
+    "accuracy_distribution_insights": insights_sql.ACCURACY_DISTRIBUTION_INSIGHTS_SQL,
+    "monthly_trend_insights": insights_sql.MONTHLY_TREND_INSIGHTS_SQL,
+    "daily_insights": insights_sql.DAILY_INSIGHTS_SQL,
+    "rolling_form_insights": insights_sql.ROLLING_FORM_INSIGHTS_SQL,
+    "rank_insights": insights_sql.RANK_INSIGHTS_SQL,
+    "hourly_insights": insights_sql.HOURLY_INSIGHTS_SQL,
+    "speed_accuracy_insights": insights_sql.SPEED_ACCURACY_INSIGHTS_SQL,
+    "win_insights": insights_sql.WIN_INSIGHTS_SQL,
+    "text_insights": insights_sql.TEXT_INSIGHTS_SQL,
+    "consistency_insights": insights_sql.CONSISTENCY_INSIGHTS_SQL,
+    "accuracy_by_rank_insights": insights_sql.ACCURACY_BY_RANK_INSIGHTS_SQL,
+    "accuracy_progress_insights": insights_sql.ACCURACY_PROGRESS_INSIGHTS_SQL,
+    "speed_by_rank_insights": insights_sql.SPEED_BY_RANK_INSIGHTS_SQL,
+    "field_size_insights": insights_sql.FIELD_SIZE_INSIGHTS_SQL,
+    "learning_insights": insights_sql.LEARNING_INSIGHTS_SQL,
+    "most_raced_texts_insights": insights_sql.MOST_RACED_TEXTS_INSIGHTS_SQL,
+    "momentum_insights": insights_sql.MOMENTUM_INSIGHTS_SQL,
+    "extremes_insights": insights_sql.EXTREMES_INSIGHTS_SQL,
+    "rest_session_insights": insights_sql.REST_SESSION_INSIGHTS_SQL,
 }
 
 
