@@ -21,13 +21,26 @@ def col_(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+UNITS = 1_000_000
+UNIT = DecimalType(20, 0)
+
+
+def units(c: str | Column) -> Column:
+    """The value in integer millionths, ``rint(x * 10^6)`` (null stays null).
+
+    The integer goes through a long into a decimal, so totals cannot overflow.
+    """
+    return F.rint(col_(c) * F.lit(float(UNITS))).cast("long").cast(UNIT)
+
+
 def micro(c: str | Column) -> Column:
     """The value as an exact decimal with six places."""
     return col_(c).cast(MICRO)
 
 
 def exact_sum(c: str | Column) -> Column:
-    return F.sum(micro(c))
+    """Exact total in integer millionths."""
+    return F.sum(units(c))
 
 
 def exact_mean(c: str | Column) -> Column:
@@ -36,8 +49,7 @@ def exact_mean(c: str | Column) -> Column:
     The total is exact in millionths; the mean is one correctly rounded
     division of that total by ``count * 10^6``.
     """
-    total = F.sum((micro(c) * F.lit(1_000_000)).cast(DecimalType(20, 0)))
-    return F.try_divide(total.cast("double"), F.count(col_(c)).cast("double") * F.lit(1e6))
+    return F.try_divide(exact_sum(c).cast("double"), F.count(col_(c)).cast("double") * F.lit(float(UNITS)))
 
 
 def round_half_even(c: str | Column, places: int = 2) -> Column:

@@ -25,15 +25,12 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
-from racelens.functions.exact import micro
+from racelens.functions.exact import UNIT, UNITS, units
 
 POSITION_BLOCK = 8192
 # Hours of race time per block of a time-ordered scan.
 TIME_BLOCK_HOURS = 1
-UNITS = 1_000_000
-UNIT = DecimalType(20, 0)
 
 
 def race_block(race_num: str = "race_num", size: int = 4096) -> Column:
@@ -48,11 +45,6 @@ def time_block(ts: str = "datetime_utc", hours: int = TIME_BLOCK_HOURS) -> Colum
     return F.floor(hour_no / F.lit(hours))
 
 
-def units(c: str | Column) -> Column:
-    """A value in exact integer millionths (null stays null)."""
-    return (micro(c) * F.lit(UNITS)).cast(UNIT)
-
-
 def blocked_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column | str,
                  sums: Mapping[str, Column] | None = None,
                  carry: Sequence[str] = (), keep_block: bool = False) -> DataFrame:

@@ -8,7 +8,8 @@ def mean(x: str) -> str:
 
 
 def units(x: str) -> str:
-    return f"CAST(CAST({x} AS DECIMAL(18,6)) * 1000000 AS HUGEINT)"
+    """Integer millionths, rounded half to even."""
+    return f"CAST(round_even({x} * 1e6, 0) AS HUGEINT)"
 
 
 def std(x: str) -> str:
