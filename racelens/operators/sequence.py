@@ -194,6 +194,16 @@ def time_order_scan(races: DataFrame, keys: Sequence[str] = ("player_id",),
 
 
 def exact_stddev(c: str | Column) -> Column:
-    """Aggregate: sample deviation of the non-null values from exact totals."""
-    u = units(c)
-    return frame_stddev(F.sum(u), F.sum(u * u), F.count(u))
+    """Aggregate: sample deviation of the non-null values from exact totals.
+
+    ``n * sum(u^2) - sum(u)^2`` is computed in integers of millionths when it
+    fits in 38 digits; for a group too large for that (hundreds of billions of
+    values) Spark's streaming ``stddev_samp`` is used instead.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    u = units(col)
+    n = F.count(u)
+    numerator = F.try_subtract(F.try_multiply(n.cast(UNIT), F.sum(u * u)), F.try_multiply(F.sum(u), F.sum(u)))
+    denominator = n.cast("double") * (n.cast("double") - F.lit(1.0)) * F.lit(float(UNITS) ** 2)
+    exact = F.sqrt(F.greatest(numerator.cast("double"), F.lit(0.0)) / denominator)
+    return F.when(n >= 2, F.coalesce(exact, F.stddev_samp(col)))
