@@ -33,6 +33,11 @@ def units(c: str | Column) -> Column:
     return F.rint(col_(c) * F.lit(float(UNITS))).cast("long").cast(UNIT)
 
 
+def units_long(c: str | Column) -> Column:
+    """:func:`units` as a long, for fast per-row integer arithmetic."""
+    return F.rint(col_(c) * F.lit(float(UNITS))).cast("long")
+
+
 def micro(c: str | Column) -> Column:
     """The value as an exact decimal with six places."""
     return col_(c).cast(MICRO)

@@ -7,35 +7,43 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from racelens.operators.sequence import UNIT, UNITS, units
+from racelens.functions.exact import UNITS, units_long
 
 # Candidate bin widths in millionths: 1, 2 and 5 times each power of ten
 # from 10^-6 to 10^12.
 _WIDTHS = [m * 10 ** k for k in range(0, 19) for m in (1, 2, 5)]
 
 
-def round_width_units(range_units: Column, target_bins: int) -> Column:
+def round_width_units(range_col: str, target_bins: int) -> Column:
     """Smallest width of 1, 2 or 5 times a power of ten with ``width * target >= range``,
-    in millionths; one whole unit (10^6) when the range is 0."""
-    widths = F.array(*[F.lit(w).cast(UNIT) for w in _WIDTHS])
-    fitting = F.filter(widths, lambda w: w * F.lit(target_bins) >= range_units)
-    return F.when(range_units == 0, F.lit(UNITS).cast(UNIT)).otherwise(F.array_min(fitting))
+    in millionths (a long); one whole unit (10^6) when the range is 0.
+
+    ``width * target >= range`` is tested as ``width >= ceil(range / target)`` in
+    integers, so it is exact and cannot overflow.
+    """
+    need = F.expr(f"({range_col} + {target_bins - 1}) div {target_bins}")
+    widths = F.array(*[F.lit(w).cast("long") for w in _WIDTHS])
+    fitting = F.filter(widths, lambda w: w >= need)
+    return F.when(F.col(range_col) == 0, F.lit(UNITS).cast("long")).otherwise(F.array_min(fitting))
 
 
-def round_width_histogram(df: DataFrame, keys: Sequence[str], value: str, target_bins: int) -> DataFrame:
+def round_width_histogram(df: DataFrame, keys: Sequence[str], value: str, target_bins: int,
+                          counts: DataFrame | None = None) -> DataFrame:
     """(keys, bin_lo, bin_hi, race_count) over the non-null values; occupied bins only.
 
     The width is chosen per group from its range. Bin edges are computed on the
-    exact decimal values: ``bin_lo = width * floor(value / width)``.
+    exact decimal values: ``bin_lo = width * floor(value / width)``. ``counts`` may
+    pass a ready :func:`racelens.operators.quantiles.value_counts` table.
     """
+    from racelens.operators.quantiles import value_counts
     keys = list(keys)
-    vals = df.where(F.col(value).isNotNull()).select(*keys, units(value).alias("_u"))
-    per_value = vals.groupBy(*keys, "_u").agg(F.count(F.lit(1)).alias("_n"))
-    spans = per_value.groupBy(*keys).agg((F.max("_u") - F.min("_u")).alias("_range"))
-    spans = spans.select(*keys, round_width_units(F.col("_range"), target_bins).alias("_w"))
-    binned = per_value.join(spans, keys).withColumn("_lo", F.col("_u") - F.pmod(F.col("_u"), F.col("_w")))
-    counts = binned.groupBy(*keys, "_lo", "_w").agg(F.sum("_n").alias("race_count"))
-    return counts.select(
+    vc = counts if counts is not None else value_counts(df, keys, value)
+    u = units_long(value)
+    spans = vc.groupBy(*keys).agg((units_long(F.max("vmax")) - units_long(F.min("vmin"))).alias("_range"))
+    widths = spans.select(*keys, round_width_units("_range", target_bins).alias("_w"))
+    binned = vc.join(widths, keys).withColumn("_lo", u - F.pmod(u, F.col("_w")))
+    agg = binned.groupBy(*keys, "_lo", "_w").agg(F.sum("cnt").alias("race_count"))
+    return agg.select(
         *keys,
         (F.col("_lo").cast("double") / F.lit(float(UNITS))).alias("bin_lo"),
         ((F.col("_lo") + F.col("_w")).cast("double") / F.lit(float(UNITS))).alias("bin_hi"),
@@ -60,19 +68,24 @@ def equal_bin_of(x: Column, lo: Column, width: Column, bins: int) -> Column:
     return fixed.cast("int")
 
 
+def equal_width_counts(vc: DataFrame, keys: Sequence[str], value: str, bins: int = 15) -> DataFrame:
+    """(keys, bin, _lo, _width, race_count) of the occupied equal-width bins, from a
+    value-count table."""
+    keys = list(keys)
+    lo, hi = equal_bins_span(F.col("vmin"), F.col("vmax"))
+    x = vc.withColumns({"_lo": lo, "_width": (hi - lo) / F.lit(float(bins))})
+    x = x.withColumn("bin", equal_bin_of(F.col(value), F.col("_lo"), F.col("_width"), bins))
+    return x.groupBy(*keys, "bin", "_lo", "_width").agg(F.sum("cnt").cast("long").alias("race_count"))
+
+
 def equal_width_histogram(df: DataFrame, keys: Sequence[str], value: str, bins: int = 15) -> DataFrame:
     """(keys, bin, bin_lo, bin_hi, race_count) with every bin, empty ones included."""
+    from racelens.operators.quantiles import value_counts
     keys = list(keys)
-    vals = df.where(F.col(value).isNotNull())
-    per_value = vals.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
-    span = per_value.groupBy(*keys).agg(F.min(value).alias("_min"), F.max(value).alias("_max"))
-    lo, hi = equal_bins_span(F.col("_min"), F.col("_max"))
-    span = span.select(*keys, lo.alias("_lo"), ((hi - lo) / F.lit(float(bins))).alias("_width"))
-    counted = (per_value.join(span, keys)
-               .withColumn("bin", equal_bin_of(F.col(value), F.col("_lo"), F.col("_width"), bins))
-               .groupBy(*keys, "bin").agg(F.sum("_n").cast("long").alias("race_count")))
-    grid = span.select(*keys, "_lo", "_width", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
-    return (grid.join(counted, [*keys, "bin"], "left")
+    counted = equal_width_counts(value_counts(df, keys, value), keys, value, bins)
+    grid = counted.groupBy(*keys).agg(F.first("_lo").alias("_lo"), F.first("_width").alias("_width"))\
+        .select(*keys, "_lo", "_width", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+    return (grid.join(counted.select(*keys, "bin", "race_count"), [*keys, "bin"], "left")
             .select(*keys, "bin",
                     (F.col("_lo") + (F.col("bin") - 1) * F.col("_width")).alias("bin_lo"),
                     (F.col("_lo") + F.col("bin") * F.col("_width")).alias("bin_hi"),

@@ -23,18 +23,46 @@ from pyspark.sql import functions as F
 
 
 def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """(keys, value, cnt, below, m): count of each non-null value, count of
-    smaller values in the group, and the group's total."""
+    """(keys, value, cnt, below, m, vmin, vmax): count of each non-null value,
+    count of smaller values in the group, the group's total, least and greatest
+    value. The result is partitioned by ``keys``, so aggregates per group over it
+    need no further shuffle."""
     keys = list(keys)
     counts = (df.where(F.col(value).isNotNull())
               .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("cnt")))
     w = Window.partitionBy(*keys).orderBy(value)
+    whole = Window.partitionBy(*keys)
     return counts.withColumns({
         "below": F.coalesce(F.sum("cnt").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-        "m": F.sum("cnt").over(Window.partitionBy(*keys)),
+        "m": F.sum("cnt").over(whole),
+        "vmin": F.min(value).over(whole),
+        "vmax": F.max(value).over(whole),
     })
 
 
+def counted_mean(value: str) -> Column:
+    """Aggregate over a value-count table: exact mean of the values."""
+    from racelens.functions.exact import UNITS, units
+    total = F.sum(units(value) * F.col("cnt").cast("decimal(20,0)"))
+    return F.try_divide(total.cast("double"), F.sum("cnt").cast("double") * F.lit(float(UNITS)))
+
+
+def counted_stddev(value: str) -> Column:
+    """Aggregate over a value-count table: sample deviation from exact totals
+    (a double formula when the exact products would exceed 38 digits)."""
+    from racelens.functions.exact import UNIT, UNITS, units
+    u = units(value)
+    c = F.col("cnt").cast(UNIT)
+    n = F.sum("cnt")
+    s1 = F.sum(u * c)
+    s2 = F.sum(u * u * c)
+    numerator = F.try_subtract(F.try_multiply(n.cast(UNIT), s2), F.try_multiply(s1, s1))
+    nd = n.cast("double")
+    fallback = nd * s2.cast("double") - s1.cast("double") * s1.cast("double")
+    var = F.greatest(F.coalesce(numerator.cast("double"), fallback), F.lit(0.0)) / (nd * (nd - 1.0) * float(UNITS) ** 2)
+    return F.when(n >= 2, F.sqrt(var))
+
+
 def value_at(value: str, index: Column) -> Column:
     """Aggregate over a value-count table: the value at a zero-based index."""
     return F.min(F.when(F.col("below") + F.col("cnt") > index, F.col(value)))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from racelens.functions.exact import exact_mean, pct, round_half_even
 from racelens.operators.histograms import round_width_histogram
-from racelens.operators.quantiles import box_stats, median_of, value_counts
+from racelens.operators.quantiles import box_stats, counted_mean, median_of, value_counts
 from racelens.operators.ranking import top_k
 from racelens.operators.sequence import (
     exact_stddev, frame_mean, frame_stddev, race_order_scan, time_order_scan, trailing_frame, units,
@@ -73,10 +73,10 @@ def wpm_distribution(races: DataFrame, keys: Sequence[str] = KEYS, target_bins:
     """Speed histogram with a round bin width (about ``target_bins`` bins), with the
     player's mean and median speed on every row."""
     k = _k(keys)
-    hist = round_width_histogram(races, k, "wpm", target_bins)
-    centre = value_counts(races, k, "wpm").groupBy(*k).agg(median_of("wpm").alias("median_wpm"))
-    means = races.groupBy(*k).agg(exact_mean("wpm").alias("mean_wpm"))
-    return (hist.join(means, k).join(centre, k)
+    vc = value_counts(races, k, "wpm")
+    hist = round_width_histogram(races, k, "wpm", target_bins, counts=vc)
+    centre = vc.groupBy(*k).agg(median_of("wpm").alias("median_wpm"), counted_mean("wpm").alias("mean_wpm"))
+    return (hist.join(centre, k)
             .select(*k, "bin_lo", "bin_hi", "race_count", "mean_wpm", "median_wpm"))
 
 

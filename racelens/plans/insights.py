@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from racelens.functions.calendar import week_start
 from racelens.functions.exact import exact_mean, pct
-from racelens.operators.histograms import equal_width_histogram
-from racelens.operators.quantiles import nearest_rank_columns, value_counts
+from racelens.operators.histograms import equal_width_counts
+from racelens.operators.quantiles import counted_mean, counted_stddev, nearest_rank_columns, value_counts
 from racelens.operators.ranking import top_k
 from racelens.operators.sequence import (
     exact_stddev, frame_mean, frame_stddev, race_order_scan, time_order_scan, trailing_frames, units,
@@ -70,17 +70,24 @@ def _players(races: DataFrame, keys) -> DataFrame:
 # 1. Speed distribution ------------------------------------------------------
 def speed_distribution_insights(races: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """Mean, deviation and nearest-rank deciles of speed, the fullest of 15 equal
-    bins, and counts of races at 100 wpm or more and under 40."""
+    bins, and counts of races at 100 wpm or more and under 40.
+
+    Everything is read from one table of speed counts per player."""
     k = _k(keys)
-    stats = races.groupBy(*k).agg(
-        F.count("wpm").alias("m"), exact_mean("wpm").alias("mean_wpm"), exact_stddev("wpm").alias("std_wpm"),
-        F.count_if(F.col("wpm") >= 100).alias("races_100_plus"), F.count_if(F.col("wpm") < 40).alias("races_under_40"))
-    qs = value_counts(races, k, "wpm").groupBy(*k).agg(*nearest_rank_columns("wpm", {"p10_wpm": 0.1, "p90_wpm": 0.9}))
-    hist = equal_width_histogram(races, k, "wpm", 15)
-    modal = top_k(hist, k, [F.col("race_count").desc(), F.col("bin").asc()], 1)\
-        .select(*k, F.col("bin_lo").alias("modal_bin_lo"), F.col("bin_hi").alias("modal_bin_hi"))
-    t = stats.join(qs, k, "left").join(modal, k, "left")
-    ok = F.col("m") > 0
+    vc = value_counts(races, k, "wpm")
+    w, c = F.col("wpm"), F.col("cnt")
+    stats = vc.groupBy(*k).agg(
+        F.first("m").alias("m"), counted_mean("wpm").alias("mean_wpm"), counted_stddev("wpm").alias("std_wpm"),
+        *nearest_rank_columns("wpm", {"p10_wpm": 0.1, "p90_wpm": 0.9}),
+        F.sum(F.when(w >= 100, c).otherwise(0)).cast("long").alias("races_100_plus"),
+        F.sum(F.when(w < 40, c).otherwise(0)).cast("long").alias("races_under_40"))
+    bins = equal_width_counts(vc, k, "wpm", 15)
+    modal = top_k(bins, k, [F.col("race_count").desc(), F.col("bin").asc()], 1).select(
+        *k, (F.col("_lo") + (F.col("bin") - 1) * F.col("_width")).alias("modal_bin_lo"),
+        (F.col("_lo") + F.col("bin") * F.col("_width")).alias("modal_bin_hi"))
+    players = races.groupBy(*k).agg(F.count(F.lit(1)).alias("_n"))
+    t = players.join(stats, k, "left").join(modal, k, "left")
+    ok = F.coalesce(F.col("m"), F.lit(0)) > 0
     return t.select(*k, _status(ok).alias("status"),
                     *[_only(ok, F.col(c), c) for c in ["mean_wpm", "std_wpm", "p10_wpm", "p90_wpm",
                                                         "modal_bin_lo", "modal_bin_hi", "races_100_plus",
