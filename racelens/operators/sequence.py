@@ -25,8 +25,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
-from racelens.functions.exact import UNIT, UNITS, units
+from racelens.functions.exact import UNIT, UNITS, units, units_long
 
 POSITION_BLOCK = 8192
 # Hours of race time per block of a time-ordered scan.
@@ -51,6 +52,9 @@ def blocked_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], block
     """Adds position, running totals and previous-row values in ``order`` per ``keys``.
 
     ``order`` must be unique within ``keys`` and ``block`` non-decreasing in it.
+    Running totals inside a block use the type of each expression (a long is
+    fast and cannot overflow within a block); totals across blocks are exact
+    38-digit decimals.
     ``block`` may name the ``_blk`` column kept by an earlier scan of the same
     rows (``keep_block=True``); the rows are then already partitioned on it and a
     second scan adds no shuffle.
@@ -65,6 +69,7 @@ def blocked_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], block
     sums = dict(sums or {})
     keys = list(keys)
     order = list(order)
+    total_type = DecimalType(38, 0)
     x = df if isinstance(block, str) and block == "_blk" else df.withColumn("_blk", F.col(block) if isinstance(block, str) else block)
     wb = Window.partitionBy(*keys, "_blk").orderBy(*order)
     running = wb.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -78,7 +83,7 @@ def blocked_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], block
 
     last_key = F.struct(*[F.col(c) for c in order])
     block_aggs = [F.count(F.lit(1)).alias("_bn")]
-    block_aggs += [F.sum(f"_v_{name}").alias(f"_bs_{name}") for name in sums]
+    block_aggs += [F.sum(f"_v_{name}").cast(total_type).alias(f"_bs_{name}") for name in sums]
     block_aggs += [F.max_by(F.col(c), last_key).alias(f"_bl_{c}") for c in carry]
     blocks = x.groupBy(*keys, "_blk").agg(*block_aggs)
     wk = Window.partitionBy(*keys).orderBy("_blk")
@@ -93,7 +98,8 @@ def blocked_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], block
     y = x.join(blocks, [*keys, "_blk"], "inner")
     out: dict[str, Column] = {"ordinal": (F.col("_off") + F.col("_rn")).cast("long")}
     for name in sums:
-        out[f"cum_{name}"] = F.col(f"_in_{name}") + F.coalesce(F.col(f"_bo_{name}"), F.lit(0))
+        out[f"cum_{name}"] = (F.col(f"_in_{name}").cast(total_type)
+                              + F.coalesce(F.col(f"_bo_{name}"), F.lit(0).cast(total_type))).cast(total_type)
     for c in carry:
         out[f"prev_{c}"] = F.when(F.col("_rn") == 1, F.col(f"_bp_{c}")).otherwise(F.col(f"_lag_{c}"))
     y = y.withColumns(out)

@@ -17,6 +17,7 @@ from racelens.functions.exact import exact_mean, pct, round_half_even
 from racelens.operators.histograms import round_width_histogram
 from racelens.operators.quantiles import box_stats, counted_mean, median_of, value_counts
 from racelens.operators.ranking import top_k
+from racelens.functions.exact import units_long
 from racelens.operators.sequence import (
     exact_stddev, frame_mean, frame_stddev, race_order_scan, time_order_scan, trailing_frame, units,
 )
@@ -121,7 +122,7 @@ def rolling_average(races: DataFrame, keys: Sequence[str] = KEYS, window: int =
     ``window`` races that all have a speed."""
     k = _k(keys)
     scan = race_order_scan(races.select(*k, "race_num", "wpm"), k,
-                           sums={"u": units("wpm"), "c": F.col("wpm").isNotNull().cast("long")})
+                           sums={"u": units_long("wpm"), "c": F.col("wpm").isNotNull().cast("long")})
     framed = trailing_frame(scan, k, window, ["u", "c"])
     full = (F.col("ordinal") >= window) & (F.col("win_c") == window)
     return framed.select(*k, "race_num", F.when(full, frame_mean(F.col("win_u"), F.lit(window))).alias("rolling_avg_wpm"))
@@ -247,7 +248,7 @@ def consistency_score(races: DataFrame, keys: Sequence[str] = KEYS, window: int
     k = _k(keys)
     u = units("wpm")
     scan = race_order_scan(races.select(*k, "race_num", "wpm"), k,
-                           sums={"u": u, "u2": u * u, "c": F.col("wpm").isNotNull().cast("long")})
+                           sums={"u": units_long("wpm"), "u2": u * u, "c": F.col("wpm").isNotNull().cast("long")})
     framed = trailing_frame(scan, k, window, ["u", "u2", "c"])
     full = (F.col("ordinal") >= window) & (F.col("win_c") == window)
     sd = frame_stddev(F.col("win_u"), F.col("win_u2"), F.lit(window).cast("long"))
@@ -288,7 +289,7 @@ def cumulative_accuracy(races: DataFrame, keys: Sequence[str] = KEYS) -> DataFra
     """Mean accuracy of every race so far, in race order."""
     k = _k(keys)
     scan = race_order_scan(races.select(*k, "race_num", "accuracy"), k,
-                           sums={"u": units("accuracy"), "c": F.col("accuracy").isNotNull().cast("long")})
+                           sums={"u": units_long("accuracy"), "c": F.col("accuracy").isNotNull().cast("long")})
     return scan.select(*k, "race_num", frame_mean(F.col("cum_u"), F.col("cum_c")).alias("cumulative_accuracy"))
 
 
@@ -378,7 +379,7 @@ def text_learning_curves_with_time(races: DataFrame, keys: Sequence[str] = KEYS,
     k = _k(keys)
     tk = [*k, "text_id"]
     rows = races.where(F.col("text_id").isNotNull()).select(*tk, "race_num", "datetime_utc", "wpm")
-    scan = time_order_scan(rows, tk, sums={"u": units("wpm"), "c": F.col("wpm").isNotNull().cast("long")})
+    scan = time_order_scan(rows, tk, sums={"u": units_long("wpm"), "c": F.col("wpm").isNotNull().cast("long")})
     framed = trailing_frame(scan, tk, window, ["u", "c"])
     return framed.select(*tk, "race_num", F.col("ordinal").alias("attempt_no"),
                          frame_mean(F.col("win_u"), F.col("win_c")).alias("rolling_wpm"), "datetime_utc")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from racelens.functions.calendar import week_start
-from racelens.functions.exact import exact_mean, pct
+from racelens.functions.exact import exact_mean, pct, units_long
 from racelens.operators.histograms import equal_width_counts
 from racelens.operators.quantiles import counted_mean, counted_stddev, nearest_rank_columns, value_counts
 from racelens.operators.ranking import top_k
@@ -168,7 +168,7 @@ def rolling_form_insights(races: DataFrame, keys: Sequence[str] = KEYS, window:
     k = _k(keys)
     u = units("wpm")
     c = F.col("wpm").isNotNull().cast("long")
-    scan = race_order_scan(races.select(*k, "race_num", "wpm"), k, sums={"u": u, "u2": u * u, "c": c})
+    scan = race_order_scan(races.select(*k, "race_num", "wpm"), k, sums={"u": units_long("wpm"), "u2": u * u, "c": c})
     framed = trailing_frames(scan, k, {window: ["u", "u2", "c"]})
     full = (F.col("ordinal") >= window) & (F.col(f"win{window}_c") == window)
     roll = F.when(full, frame_mean(F.col(f"win{window}_u"), F.lit(window)))
