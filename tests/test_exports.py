@@ -9,7 +9,7 @@ import pytest
 from racelens.plans.exports import export_career_stats, merge_exports_into_history, parsed_and_loaded
 from racelens.sources.exports import load_race_exports, read_race_exports, validate_race_exports
 from racelens.sources.history import clean_race_history
-from tests.export_reference import judge
+from tests.plain_csv_reader import judge
 from tests.fixtures import history
 
 HEADER = "Race #,WPM,Accuracy,Rank,# Racers,Text ID,Date/Time (UTC)"
@@ -89,7 +89,7 @@ def test_merge_newest_upload_wins(spark):
 
 
 @pytest.mark.parametrize("folder", ["tables_small", "tables_odd"])
-def test_given_exports_match_reference(spark, folder, request):
+def test_given_exports_match_plain_reader(spark, folder, request):
     path = os.path.join(request.getfixturevalue(folder), "race_exports.parquet")
     ref = {r["export_id"]: judge(r["csv_text"]) for r in pq.read_table(path).to_pylist()}
     ex = read_race_exports(spark, path)

@@ -13,7 +13,7 @@ from racelens.plans.requests import REPORT_NAMES
 from racelens.plans.sentences import insight_sentences
 from racelens.plans.serving import serve_report_requests
 from tests.compare import _norm, close
-from tests.export_reference import judge
+from tests.plain_csv_reader import judge
 
 
 def rows(df):
