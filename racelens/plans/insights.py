@@ -63,10 +63,6 @@ def _only(ok: Column, c: Column, name: str) -> Column:
     return F.when(ok, c).alias(name)
 
 
-def _players(races: DataFrame, keys) -> DataFrame:
-    return races.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-
-
 # 1. Speed distribution ------------------------------------------------------
 def speed_distribution_insights(races: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """Mean, deviation and nearest-rank deciles of speed, the fullest of 15 equal
@@ -263,11 +259,16 @@ def speed_accuracy_insights(races: DataFrame, keys: Sequence[str] = KEYS) -> Dat
 
 # 9. Wins --------------------------------------------------------------------
 def longest_streaks(races: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
-    """(keys, longest_streak): the longest run of consecutive wins, 0 without wins."""
+    """(keys, _longest): the longest run of consecutive wins of players with a win.
+
+    Join it to a per-player table with ``left`` and read :func:`longest_streak`."""
     k = _k(keys)
-    runs = win_streaks(races, k).groupBy(*k).agg(F.max("length").alias("_ls"))
-    return _players(races, k).join(runs, k, "left")\
-        .select(*k, F.coalesce(F.col("_ls"), F.lit(0)).cast("long").alias("longest_streak"))
+    return win_streaks(races, k).groupBy(*k).agg(F.max("length").alias("_longest"))
+
+
+def longest_streak() -> Column:
+    """The longest winning streak after a left join with :func:`longest_streaks`, 0 without wins."""
+    return F.coalesce(F.col("_longest"), F.lit(0)).cast("long")
 
 
 def win_insights(races: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
@@ -283,7 +284,7 @@ def win_insights(races: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
         arg_best("year_month", "rate", False).alias("worst_month"), F.min("rate").alias("worst_month_rate"))
     base = races.groupBy(*k).agg(F.count(F.lit(1)).alias("n"), F.count_if(r == 1).alias("_w"),
                                  F.count_if((r == 1) & (F.col("wpm") >= 90)).alias("_fw"))
-    t = base.join(mt, k).join(longest_streaks(races, k), k)
+    t = base.join(mt, k).join(longest_streaks(races, k), k, "left").withColumn("longest_streak", longest_streak())
     ok = F.col("months") >= 2
     return t.select(*k, _status(ok).alias("status"),
                     _only(ok, pct(F.col("_w"), F.col("n")), "win_pct"),
@@ -515,7 +516,7 @@ def momentum_insights(races: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame
         exact_mean(F.when(aw, F.col("accuracy"))).alias("accuracy_after_win"),
         F.count_if(aw & (r == 1)).alias("_waw"), F.count_if(al & (r == 1)).alias("_wal"),
         exact_mean("wpm").alias("_cw"), exact_mean("accuracy").alias("_ca"))
-    t = t.join(longest_streaks(races, k), k)
+    t = t.join(longest_streaks(races, k), k, "left").withColumn("longest_streak", longest_streak())
     ok = F.col("_naw") > 0
     return t.select(*k, _status(ok).alias("status"),
                     _only(ok, F.col("wpm_after_win"), "wpm_after_win"),
