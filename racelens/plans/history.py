@@ -16,7 +16,7 @@ from racelens.functions.calendar import week_start
 from racelens.functions.exact import exact_mean
 from racelens.operators.histograms import equal_width_histogram
 from racelens.operators.quantiles import nearest_rank
-from racelens.operators.sequence import TIME_ORDER, exact_stddev, race_order_scan, time_order_scan
+from racelens.operators.sequence import TIME_ORDER, blocked_scan, exact_stddev, race_order_scan, time_order_scan
 from racelens.plans import sqltext as q
 from racelens.sources.history import CLEANED_RACES_CTE
 
@@ -82,7 +82,7 @@ def session_rows(races: DataFrame, keys: Sequence[str] = KEYS,
 
 
 def time_order_scan_on_block(df: DataFrame, keys: Sequence[str], sums) -> DataFrame:
-    from racelens.operators.sequence import blocked_scan
+    """A second time-ordered scan over rows that kept the ``_blk`` column of a first one."""
     return blocked_scan(df, keys, TIME_ORDER, "_blk", sums)
 
 

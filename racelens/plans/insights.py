@@ -22,7 +22,7 @@ from racelens.operators.histograms import equal_width_counts
 from racelens.operators.quantiles import counted_mean, counted_stddev, nearest_rank_columns, value_counts
 from racelens.operators.ranking import top_k
 from racelens.operators.sequence import (
-    exact_stddev, frame_mean, frame_stddev, race_order_scan, time_order_scan, trailing_frames, units,
+    exact_stddev, frame_mean, frame_stddev, race_order_scan, trailing_frames, units,
 )
 from racelens.plans.charts import text_means
 from racelens.plans.history import session_rows, win_streaks

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from racelens.plans import batch, charts, insights, tables
 from racelens.plans.requests import REPORT_NAMES
 from racelens.plans.sentences import insight_sentences
-from racelens.plans.serving import serve_report_requests
 from tests.compare import _norm, close
 from tests.plain_csv_reader import judge
 
