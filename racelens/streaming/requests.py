@@ -2,7 +2,9 @@
 
 Requests are deduplicated on ``request_id`` across all batches (a copy logged
 in any later batch is dropped by the state store), then resolved against
-static tables of export verdicts and history sizes.
+static tables of export verdicts and history sizes. The seen ids grow with the
+log, so sessions from :func:`racelens.session.get_session` keep streaming state
+in the RocksDB state store, on local disk with checkpointed snapshots.
 """
 
 from __future__ import annotations
