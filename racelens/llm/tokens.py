@@ -12,8 +12,8 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Pieces, and parts of them, whose ids one Python worker remembers; then it starts anew.
-REMEMBERED_PIECES = 600_000
-REMEMBERED_PARTS = 600_000
+REMEMBERED_PIECES = 1_500_000
+REMEMBERED_PARTS = 1_200_000
 #: Longer pieces are not remembered.
 LONGEST_REMEMBERED = 100
 
