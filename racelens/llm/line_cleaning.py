@@ -7,6 +7,8 @@ rejected, as is one with too few words or too many repeated ones.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +30,8 @@ BOILERPLATE_WORDS = 25
 
 #: A sentence ends here: a closing mark, then quotes or brackets at most.
 SENTENCE_END = r"[.!?:;…。！？][\"'”’»)\]]*" + SPACE + "*$"
-#: Links or menu items in a row.
-NAVIGATION = r"(?:[^|>»•·]{1,40}[|>»•·]){3}"
+#: Marks between links or menu items. A line is navigation with three, and one for each 40 characters, or more.
+SEPARATOR = r"[|>»•·]"
 #: A word that ends in symbols or in several marks.
 MARKED_WORD = r"(?:[#*$%&|<>]|[!?]{2})(?=" + SPACE + "|$)"
 #: A line without a sentence end is kept from this many words on.
@@ -46,9 +48,11 @@ def good_line(line: Column) -> Column:
     """Whether a line passes the punctuation, navigation and boilerplate rules."""
     n_words = F.size(_words(line))
     marked = F.regexp_count(line, F.lit(MARKED_WORD))
+    separators = F.regexp_count(line, F.lit(SEPARATOR))
+    navigation = (separators >= 3) & (40 * separators >= F.length(line))
     sentence = line.rlike(SENTENCE_END) | (n_words >= LONG_LINE_WORDS)
-    furniture = (n_words <= BOILERPLATE_WORDS) & F.lower(line).rlike("|".join(BOILERPLATE))
-    return sentence & (4 * marked <= n_words) & ~line.rlike(NAVIGATION) & ~furniture
+    furniture = (n_words <= BOILERPLATE_WORDS) & reduce(Column.__or__, (F.contains(F.lower(line), F.lit(x)) for x in BOILERPLATE))
+    return sentence & (4 * marked <= n_words) & ~navigation & ~furniture
 
 
 def _repeated_words(words: Column) -> Column:
