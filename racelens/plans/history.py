@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from racelens.functions.calendar import week_start
@@ -18,6 +18,7 @@ from racelens.operators.histograms import equal_width_histogram
 from racelens.operators.quantiles import nearest_rank
 from racelens.operators.sequence import TIME_ORDER, blocked_scan, exact_stddev, race_order_scan, time_order_scan
 from racelens.plans import sqltext as q
+from racelens.plans.charts import career_stats
 from racelens.sources.history import CLEANED_RACES_CTE
 
 KEYS = ("player_id",)
@@ -252,3 +253,47 @@ def approx_speed_percentiles(races: DataFrame, keys: Sequence[str] = KEYS,
     pairs = F.arrays_zip(F.array(*[F.lit(x) for x in levels]).alias("q"), F.col("_v").alias("wpm"))
     return (est.select(*k, "race_count", F.explode(pairs).alias("p"))
             .select(*k, F.col("p.q").alias("q"), F.col("p.wpm").alias("wpm"), "race_count"))
+
+
+def player_form_report(races: DataFrame, window: int = 100) -> DataFrame:
+    """One row per player for a dashboard header: the career summary, the mean and
+    deviation of speed over the latest ``window`` races, and the consistency score.
+
+    The latest figures are null unless there are ``window`` races, all with a speed.
+    """
+    by_latest = Window.partitionBy("player_id").orderBy(F.desc("race_num"))
+    latest = races.select("player_id", "race_num", "wpm").withColumn("_nth", F.row_number().over(by_latest)).where(
+        F.col("_nth") <= window).groupBy("player_id").agg(
+        F.count("wpm").alias("_known"), exact_mean("wpm").alias("_mean"), exact_stddev("wpm").alias("_std"))
+    spread = races.groupBy("player_id").agg(
+        exact_stddev("wpm").alias("_sw"), exact_mean("accuracy").alias("_ma"), exact_stddev("accuracy").alias("_sa"))
+    full = F.col("_known") == window
+    steady = lambda factor, std, mean: F.greatest(F.lit(0.0), 100.0 - factor * F.try_divide(F.col(std), F.col(mean)))
+    known = F.try_divide(F.col("_sw"), F.col("avg_wpm")).isNotNull() & F.try_divide(F.col("_sa"), F.col("_ma")).isNotNull()
+    score = (steady(100.0, "_sw", "avg_wpm") + steady(1000.0, "_sa", "_ma")) / 2.0
+    return career_stats(races).join(latest, "player_id").join(spread, "player_id").select(
+        "player_id", "total_races", "avg_wpm", "best_wpm", "total_wins", "win_pct", "avg_accuracy", "first_race_at", "last_race_at",
+        F.when(full, F.col("_mean")).alias("latest_rolling_wpm"), F.when(full, F.col("_std")).alias("latest_rolling_std"),
+        F.when(full, F.col("_mean") - F.col("avg_wpm")).alias("latest_minus_career"),
+        F.greatest(F.lit(window) - F.col("total_races"), F.lit(0)).cast("long").alias("races_needed"),
+        F.when(known, score).alias("consistency_score"))
+
+
+PLAYER_FORM_REPORT_SQL = CLEANED_RACES_CTE + f"""
+, latest AS (
+  SELECT player_id, COUNT(wpm) AS known, {q.mean('wpm')} AS mean_wpm, STDDEV_SAMP(wpm) AS std_wpm
+  FROM (SELECT * FROM R QUALIFY row_number() OVER (PARTITION BY player_id ORDER BY race_num DESC) <= 100) GROUP BY player_id
+), career AS (
+  SELECT player_id, COUNT(*) AS total_races, {q.mean('wpm')} AS avg_wpm, MAX(wpm) AS best_wpm,
+         COUNT(*) FILTER (WHERE rank = 1) AS total_wins, {q.pct('COUNT(*) FILTER (WHERE rank = 1)', 'COUNT(*)')} AS win_pct,
+         COALESCE({q.mean('accuracy')}, 0.0) AS avg_accuracy, MIN(datetime_utc) AS first_race_at, MAX(datetime_utc) AS last_race_at,
+         STDDEV_SAMP(wpm) / NULLIF(AVG(wpm), 0) AS cw, STDDEV_SAMP(accuracy) / NULLIF(AVG(accuracy), 0) AS ca
+  FROM R GROUP BY player_id
+)
+SELECT player_id, total_races, avg_wpm, best_wpm, total_wins, win_pct, avg_accuracy, first_race_at, last_race_at,
+       CASE WHEN known = 100 THEN mean_wpm END AS latest_rolling_wpm, CASE WHEN known = 100 THEN std_wpm END AS latest_rolling_std,
+       CASE WHEN known = 100 THEN mean_wpm - avg_wpm END AS latest_minus_career, greatest(100 - total_races, 0) AS races_needed,
+       CASE WHEN cw IS NOT NULL AND ca IS NOT NULL THEN (greatest(0.0, 100 - 100 * cw) + greatest(0.0, 100 - 1000 * ca)) / 2 END
+         AS consistency_score
+FROM career JOIN latest USING (player_id)
+"""

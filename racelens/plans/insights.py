@@ -249,8 +249,10 @@ def speed_accuracy_insights(races: DataFrame, keys: Sequence[str] = KEYS) -> Dat
         F.first("p75_wpm", ignorenulls=True).alias("p75_wpm"),
         F.min(F.when(w >= F.col("p75_wpm"), a)).alias("min_accuracy_fast"),
         F.covar_samp(F.when(both, w), F.when(both, a)).alias("_cov"),
-        F.stddev_samp(F.when(both, w)).alias("_sw"), F.stddev_samp(F.when(both, a)).alias("_sa"))
-    corr = F.when((F.col("_sw") > 0) & (F.col("_sa") > 0),
+        F.stddev_samp(F.when(both, w)).alias("_sw"), F.stddev_samp(F.when(both, a)).alias("_sa"),
+        # A deviation merged from several partitions can be slightly above 0 for equal values.
+        ((F.min(F.when(both, w)) < F.max(F.when(both, w))) & (F.min(F.when(both, a)) < F.max(F.when(both, a)))).alias("_vary"))
+    corr = F.when(F.col("_vary"),
                   F.col("_cov") / (F.col("_sw") * F.col("_sa")))
     return t.select(*k, _status(F.col("m") > 0).alias("status"), "wpm_high_accuracy", "wpm_low_accuracy",
                     "perfect_races", "wpm_perfect", "p75_wpm", "min_accuracy_fast",

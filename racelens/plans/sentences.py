@@ -54,8 +54,9 @@ TEMPLATES = {
         _say("Your lowest accuracy was %.1f%%.", _pct_points("min_accuracy")),
     ],
     "performance-over-time": lambda: [
-        _say("From your first to your latest month, your speed %s by %.1f%% (%.1f to %.1f WPM).",
-             "direction", F.abs(F.col("change_pct")), "first_month_wpm", "last_month_wpm"),
+        F.when(F.col("direction") == "stable", _say("Your speed is the same in your latest month as in your first, %.1f WPM.", "last_month_wpm"))
+        .otherwise(_say("From your first to your latest month, your speed %s by %.1f%% (%.1f to %.1f WPM).",
+                        "direction", F.abs(F.col("change_pct")), "first_month_wpm", "last_month_wpm")),
         _say("Best month: %s at %.1f WPM.", _month("best_month"), "best_month_wpm"),
         _say("Slowest month: %s at %.1f WPM.", _month("worst_month"), "worst_month_wpm"),
         _say("Steadiest month: %s (deviation %.1f WPM).", _month("steadiest_month"), "steadiest_std"),
@@ -141,7 +142,7 @@ TEMPLATES = {
     ],
     "racers-impact": lambda: [
         _say("You are fastest against %d opponents (%.1f WPM).", "best_opponents", "best_size_wpm"),
-        _say("Solo you average %.1f WPM, %+.1f%% against your best field.", "solo_wpm", "solo_gap_pct"),
+        _say("Solo you average %.1f WPM; in your best field you are %.1f%% faster.", "solo_wpm", "solo_gap_pct"),
         _say("In fields of 5 or more you average %.1f WPM.", "large_field_wpm"),
         _say("You win most often in fields of %d (%.1f%%).", "best_win_size", "best_win_pct"),
         _say("Head to head you average %.1f WPM and win %.1f%%.", "two_player_wpm", "two_player_win_pct"),

@@ -2,11 +2,13 @@
 
 ``tables_dir`` holds ``race_history.parquet``, ``race_exports.parquet`` and
 ``report_requests.parquet``. Every function takes ``(spark, tables_dir)`` and
-returns a lazy DataFrame; nothing runs until the caller acts on it.
+returns a DataFrame. Most are lazy; those that write a table say so.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from racelens.plans import charts, history
@@ -14,7 +16,8 @@ from racelens.plans import exports as _exports
 from racelens.plans import requests as _requests
 from racelens.plans import insights as _insights
 from racelens.sources import exports as _export_source
-from racelens.sources.history import clean_race_history, read_race_history
+from racelens.session import checkpoint_dir, stored
+from racelens.sources.history import clean_race_history, read_race_history, read_race_table, write_race_table
 
 
 def history_path(tables_dir: str) -> str:
@@ -35,7 +38,16 @@ def races(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_race_history_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return races(spark, tables_dir)
+    """Writes the cleaned race table, partitioned by player, and returns it read back."""
+    cleaned = races(spark, tables_dir)
+    path = f"{checkpoint_dir(spark).rstrip('/')}/races-{uuid.uuid4().hex}"
+    write_race_table(cleaned, path)
+    return read_race_table(spark, path).select(*cleaned.columns)
+
+
+def player_form_report(spark, tables_dir):
+    """Writes the digest that the dashboard header reads."""
+    return stored(history.player_form_report(races(spark, tables_dir)), "player-form")
 
 
 def career_stats(spark, tables_dir):
@@ -258,12 +270,22 @@ def _exports_table(spark, tables_dir):
     return _export_source.read_race_exports(spark, exports_path(tables_dir))
 
 
+def _parsed_exports(spark, tables_dir):
+    """All exports with their verdicts, and the quarantine table of the rejected ones."""
+    parsed = stored(_export_source.parse_exports(_exports_table(spark, tables_dir)), "parsed-exports")
+    return parsed, stored(_export_source.quarantined(parsed), "quarantine")
+
+
 def validate_race_exports(spark, tables_dir):
-    return _export_source.validate_race_exports(_exports_table(spark, tables_dir))
+    """Verdicts on all exports; the rejected ones are written to a quarantine table."""
+    parsed, _ = _parsed_exports(spark, tables_dir)
+    return parsed.select("export_id", "player_id", "status", "reason", "data_lines")
 
 
 def load_race_exports(spark, tables_dir):
-    return _export_source.load_race_exports(_exports_table(spark, tables_dir))
+    """Writes the races of accepted exports as a table, and rejected exports to quarantine."""
+    parsed, _ = _parsed_exports(spark, tables_dir)
+    return stored(_export_source.loaded_rows(parsed), "loaded-races")
 
 
 def export_career_stats(spark, tables_dir):
@@ -273,7 +295,8 @@ def export_career_stats(spark, tables_dir):
 
 def merge_exports_into_history(spark, tables_dir):
     ex = _exports_table(spark, tables_dir)
-    return _exports.merge_exports_into_history(races(spark, tables_dir), _export_source.load_race_exports(ex), ex)
+    merged = _exports.merge_exports_into_history(races(spark, tables_dir), _export_source.load_race_exports(ex), ex)
+    return stored(merged, "merged-races")
 
 
 def report_request_outcomes(spark, tables_dir):

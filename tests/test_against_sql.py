@@ -9,6 +9,7 @@ from tests.compare import diff
 CHECKED = {
     "clean_race_history_table": history_source.CLEAN_RACE_HISTORY_SQL,
     "career_stats": charts.CAREER_STATS_SQL,
+    "player_form_report": history.PLAYER_FORM_REPORT_SQL,
     "wpm_distribution": charts.WPM_DISTRIBUTION_SQL,
     "performance_over_time": charts.PERFORMANCE_OVER_TIME_SQL,
     "rolling_average": charts.ROLLING_AVERAGE_SQL,

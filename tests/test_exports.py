@@ -36,6 +36,16 @@ EXPECTED = {1: None, 2: None, 3: None, 4: None, 5: "missing_column", 6: "bad_tim
             8: "bad_number", 9: None, 10: None, 11: "bad_timestamp", 12: None, 13: "bad_number",
             14: "bad_timestamp", 15: "bad_timestamp"}
 
+# Made-up cells that break careless parsers: a very long quoted one, a stray CR, text after
+# a closing quote, and numbers too large for the race table.
+UNUSUAL = {
+    16: HEADER + ',Text\n1,50,0.9,1,2,10,2024-01-01 10:00:00,"' + 'long, ""cell"" ' * 20_000 + '"\n',
+    17: HEADER.replace("WPM,", "").replace("# Racers", "# Racers,WPM") + "\n1,0.9,1,2,50\r,10,2024-01-01 10:00:00\n",
+    18: HEADER + '\n1,"50"abc,0.9,1,2,10,2024-01-01 10:00:00\n',
+    19: HEADER + "\n12345678901234567890,50,0.9,1,2,10,2024-01-01 10:00:00\n",
+    20: HEADER + "\n1,12345678901234,0.9,1,2,10,2024-01-01 10:00:00\n",
+}
+
 
 @pytest.fixture(scope="module")
 def exports(spark):
@@ -52,6 +62,15 @@ def test_verdicts(exports):
         assert (got[i].status, got[i].reason, got[i].data_lines) == judge(FILES[i])[:3]
 
 
+def test_unusual_cells_harm_only_their_file(spark):
+    files = {1: FILES[1]} | UNUSUAL
+    rows = [(i, 100, dt.datetime(2025, 1, i), "file.csv", text) for i, text in files.items()]
+    exports = spark.createDataFrame(rows, "export_id long, player_id long, uploaded_at timestamp, file_name string, csv_text string")
+    assert {x.export_id: x.reason for x in validate_race_exports(exports).collect()} == {
+        1: None, 16: None, 17: "bad_number", 18: "bad_number", 19: "bad_number", 20: "bad_number"}
+    assert {(x.export_id, x.wpm) for x in load_race_exports(exports).collect()} == {(1, 50.5), (1, 60.0), (16, 50.0)}
+
+
 def test_parsed_values(exports):
     rows = {(r.export_id, r.line_no): r for r in load_race_exports(exports).collect()}
     a = rows[(3, 1)]

@@ -110,3 +110,11 @@ def test_rest_and_sessions(races):
     assert r.sessions == 3 and approx(r.mean_session_races, 2.6667) and r.mean_session_change == 15.0
     multi = [(s.first_race_num, s.last_race_num) for s in H.practice_sessions(races).collect() if s.races > 1]
     assert sorted(multi) == [(2, 4), (7, 9), (11, 12)]
+
+
+def test_constant_accuracy_has_no_correlation(spark):
+    """Invented races, each in a partition of its own."""
+    rows = [(1, i, 40.0 + i, 0.97, 1, 2, 3) for i in range(40)]
+    races = spark.createDataFrame(rows, "player_id long, race_num long, wpm double, accuracy double, rank long, num_racers long, text_id long")
+    found = I.speed_accuracy_insights(races.repartition(8)).first()
+    assert found.status == "ok" and found.wpm_accuracy_corr is None
