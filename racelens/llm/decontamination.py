@@ -22,8 +22,10 @@ LEAST_OVERLAP = 0.8
 K1, B = 1.2, 0.75
 #: Postings of a block.
 BLOCK = 16
+#: Wide blocks that the items of an index are divided into; a table holds each word's best score in each.
+WIDE_BLOCKS = 64
 #: Bytes of items in one index; a larger benchmark is searched in several passes.
-INDEX_BYTES = 32 << 20
+INDEX_BYTES = 8 << 20
 
 _TO_SPACE = bytes(i if chr(i).isalnum() or i > 127 else 32 for i in range(256))
 
@@ -43,14 +45,17 @@ class LengthClass:
     def __init__(self, items: list[tuple[int, list[int]]], n_terms: int, idf: np.ndarray, mean_length: float):
         self.half = math.ceil(1.25 * max(len(x) for _, x in items))  # of a passage: room for words put in between
         postings = defaultdict(list)
-        for number, terms in items:
+        self.wide = np.zeros((n_terms, min(WIDE_BLOCKS, len(items))), np.float32)
+        for place, (number, terms) in enumerate(items):
             counts = Counter(terms)
             norm = K1 * (1 - B + B * len(terms) / mean_length)
             scores = {t: float(idf[t]) * n * (K1 + 1) / (n + norm) for t, n in counts.items()}
             may_lack = math.floor((1 - LEAST_OVERLAP) * (len(terms) - SHINGLE + 1) + 1e-9)  # each word lacking costs a shingle at least
             least = sum(sorted(scores.values())[:max(1, len(scores) - may_lack)])
+            block = place * self.wide.shape[1] // len(items)
             for t, score in scores.items():
                 postings[t].append((number, score / least))
+                self.wide[t, block] = max(self.wide[t, block], score / least)
         self.most = np.zeros(n_terms)
         self.postings = {}
         for t, found in postings.items():
@@ -132,7 +137,7 @@ class BenchmarkIndex:
             hopeful = total[end] - total[start] >= 1 - 1e-6
             for a, b in zip(start[hopeful].tolist(), end[hopeful].tolist(), strict=True):
                 own = set(terms[a:b].tolist())
-                if sum(part.most[list(own)]) < 1 - 1e-6:
+                if part.wide[list(own)].sum(0).max() < 1 - 1e-4:  # no block has an item that can reach the threshold
                     continue
                 there = None
                 for number, score in part.search(own):
