@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from racelens.plans import charts, history
+from racelens.plans import charts, comparisons, history
 from racelens.plans import exports as _exports
 from racelens.plans import requests as _requests
 from racelens.plans import insights as _insights
@@ -305,6 +305,23 @@ def report_request_outcomes(spark, tables_dir):
     return _requests.report_request_outcomes(reqs, verdicts, races(spark, tables_dir))
 
 
+def monthly_leaderboard(spark, tables_dir):
+    return comparisons.monthly_leaderboard(races(spark, tables_dir))
+
+
+def reconcile_exports_with_history(spark, tables_dir):
+    parsed = stored(_export_source.parse_exports(_exports_table(spark, tables_dir)), "parsed-exports")
+    return comparisons.reconcile_exports_with_history(races(spark, tables_dir), parsed, _export_source.loaded_rows(parsed))
+
+
+def late_data_impact(spark, tables_dir):
+    return comparisons.late_data_impact(spark.read.parquet(requests_path(tables_dir)), read_race_history(spark, history_path(tables_dir)))
+
+
+def race_speed_forecast(spark, tables_dir):
+    return comparisons.race_speed_forecast(races(spark, tables_dir))
+
+
 def insight_sentences(spark, tables_dir):
     from racelens.plans.sentences import insight_sentences as render
     return render(races(spark, tables_dir))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from racelens.plans import charts, history, insights_sql, tables
+from racelens.plans import charts, comparisons, history, insights_sql, tables
 from racelens.sources import history as history_source
 from tests.compare import diff
 
@@ -10,6 +10,8 @@ CHECKED = {
     "clean_race_history_table": history_source.CLEAN_RACE_HISTORY_SQL,
     "career_stats": charts.CAREER_STATS_SQL,
     "player_form_report": history.PLAYER_FORM_REPORT_SQL,
+    "monthly_leaderboard": comparisons.MONTHLY_LEADERBOARD_SQL,
+    "late_data_impact": comparisons.LATE_DATA_IMPACT_SQL,
     "wpm_distribution": charts.WPM_DISTRIBUTION_SQL,
     "performance_over_time": charts.PERFORMANCE_OVER_TIME_SQL,
     "rolling_average": charts.ROLLING_AVERAGE_SQL,
