@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,21 +64,14 @@ def report_plans(races: DataFrame, keys: Sequence[str] = KEYS,
     return plans
 
 
-def dashboard_report_rows(races: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
-    """All reports of all players as one long table: (keys, report_table, payload),
-    where ``payload`` is one result row as JSON."""
-    from racelens.session import cut_lineage
+def dashboard_report_rows(reports: dict[str, DataFrame], keys: Sequence[str] = KEYS) -> DataFrame:
+    """Report tables by name as one long table: (keys, report_table, payload), where
+    ``payload`` is one result row as JSON."""
     k = list(keys)
-    shared = cut_lineage(races)
-    parts = []
-    for name, plan in report_plans(shared, k).items():
-        value_cols = [c for c in plan.columns if c not in k]
-        parts.append(plan.select(*k, F.lit(name).alias("report_table"),
-                                 F.to_json(F.struct(*value_cols)).alias("payload")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    parts = [report.select(*k, F.lit(name).alias("report_table"),
+                           F.to_json(F.struct(*[c for c in report.columns if c not in k])).alias("payload"))
+             for name, report in reports.items()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def run_dashboard_batch(spark: SparkSession, races: DataFrame, out_dir: str, keys: Sequence[str] = KEYS,

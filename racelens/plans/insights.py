@@ -239,19 +239,21 @@ def speed_accuracy_insights(races: DataFrame, keys: Sequence[str] = KEYS) -> Dat
     k = _k(keys)
     a, w = F.col("accuracy"), F.col("wpm")
     p75 = value_counts(races, k, "wpm").groupBy(*k).agg(*nearest_rank_columns("wpm", {"p75_wpm": 0.75}))
+    # Reduced to one row for each speed first, so a long history is never joined race by race.
+    fast = races.where(w.isNotNull()).groupBy(*k, "wpm").agg(F.min("accuracy").alias("_least")).join(p75, k).groupBy(*k).agg(
+        F.first("p75_wpm").alias("p75_wpm"), F.min(F.when(w >= F.col("p75_wpm"), F.col("_least"))).alias("min_accuracy_fast"))
     both = a.isNotNull() & w.isNotNull()
-    t = races.join(p75, k, "left").groupBy(*k).agg(
+    t = races.groupBy(*k).agg(
         F.count("wpm").alias("m"),
         exact_mean(F.when(a > 0.95, w)).alias("wpm_high_accuracy"),
         exact_mean(F.when(a < 0.90, w)).alias("wpm_low_accuracy"),
         F.count_if(a == 1).alias("perfect_races"),
         exact_mean(F.when(a == 1, w)).alias("wpm_perfect"),
-        F.first("p75_wpm", ignorenulls=True).alias("p75_wpm"),
-        F.min(F.when(w >= F.col("p75_wpm"), a)).alias("min_accuracy_fast"),
         F.covar_samp(F.when(both, w), F.when(both, a)).alias("_cov"),
         F.stddev_samp(F.when(both, w)).alias("_sw"), F.stddev_samp(F.when(both, a)).alias("_sa"),
         # A deviation merged from several partitions can be slightly above 0 for equal values.
-        ((F.min(F.when(both, w)) < F.max(F.when(both, w))) & (F.min(F.when(both, a)) < F.max(F.when(both, a)))).alias("_vary"))
+        ((F.min(F.when(both, w)) < F.max(F.when(both, w))) & (F.min(F.when(both, a)) < F.max(F.when(both, a)))).alias("_vary")
+    ).join(fast, k, "left")
     corr = F.when(F.col("_vary"),
                   F.col("_cov") / (F.col("_sw") * F.col("_sa")))
     return t.select(*k, _status(F.col("m") > 0).alias("status"), "wpm_high_accuracy", "wpm_low_accuracy",
@@ -535,16 +537,16 @@ def extremes_insights(races: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame
     """Fastest and slowest speed and their range, nearest-rank tail percentiles,
     races in the tails, and whether the slowest race lies two deviations below the mean."""
     k = _k(keys)
-    qs = value_counts(races, k, "wpm").groupBy(*k).agg(
-        *nearest_rank_columns("wpm", {"p5": 0.05, "p10": 0.1, "p90": 0.9, "p95": 0.95}))
     w = F.col("wpm")
-    t = races.join(qs, k, "left").groupBy(*k).agg(
-        F.count("wpm").alias("m"), F.max("wpm").alias("max_wpm"), F.min("wpm").alias("min_wpm"),
-        F.first("p5", ignorenulls=True).alias("p5"), F.first("p10", ignorenulls=True).alias("p10"),
-        F.first("p90", ignorenulls=True).alias("p90"), F.first("p95", ignorenulls=True).alias("p95"),
-        F.count_if(w >= F.col("p95")).alias("races_at_or_above_p95"),
-        F.count_if(w <= F.col("p5")).alias("races_at_or_below_p5"),
-        exact_mean("wpm").alias("_mean"), exact_stddev("wpm").alias("_sd"))
+    speeds = value_counts(races, k, "wpm")  # one row for each speed, however long the history
+    qs = speeds.groupBy(*k).agg(
+        F.first("m").alias("_known"), F.first("vmax").alias("max_wpm"), F.first("vmin").alias("min_wpm"),
+        counted_mean("wpm").alias("_mean"), counted_stddev("wpm").alias("_sd"),
+        *nearest_rank_columns("wpm", {"p5": 0.05, "p10": 0.1, "p90": 0.9, "p95": 0.95}))
+    tails = speeds.join(qs.select(*k, "p5", "p95"), k).groupBy(*k).agg(
+        F.sum(F.when(w >= F.col("p95"), F.col("cnt")).otherwise(0)).alias("races_at_or_above_p95"),
+        F.sum(F.when(w <= F.col("p5"), F.col("cnt")).otherwise(0)).alias("races_at_or_below_p5"))
+    t = races.select(*k).distinct().join(qs, k, "left").join(tails, k, "left").withColumn("m", F.coalesce("_known", F.lit(0)))
     ok = F.col("m") > 0
     outlier = F.when(F.col("_sd").isNotNull(), F.col("min_wpm") < F.col("_mean") - F.lit(2.0) * F.col("_sd"))
     return t.select(*k, _status(ok).alias("status"), _only(ok, F.col("max_wpm"), "max_wpm"),

@@ -4,17 +4,20 @@ Every request resolved as ``ok`` names a report and a dataset: an uploaded
 export or the player's stored history. Datasets of both kinds are put in one
 race table keyed by ``dataset`` (``export:<id>`` or ``history:<player>``), so
 each report runs once over all requested datasets as an ordinary keyed
-analysis. Requests are then joined to the report rows of their dataset: the
-answer is one row per request and result row, with the row as JSON.
+analysis. Its rows are stored under the dataset and report, and the answer to
+each request points to them.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from racelens.plans.batch import CHART_BY_REPORT
 from racelens.plans.insights import INSIGHTS_BY_REPORT
+from racelens.session import stored
 
 DATASET = "dataset"
 RACE_FIELDS = ["race_num", "wpm", "accuracy", "rank", "num_racers", "text_id", "datetime_utc", "year_month",
@@ -38,13 +41,9 @@ def requested_datasets(outcomes: DataFrame, races: DataFrame, loaded: DataFrame)
     return hist.unionByName(exp)
 
 
-def serve_report_requests(outcomes: DataFrame, races: DataFrame, loaded: DataFrame) -> DataFrame:
-    """(request_id, report_name, status, part, payload): the chart rows and the
-    insight row of each ``ok`` request; other requests get one row with their
-    status and no payload."""
-    from racelens.session import cut_lineage
-    req = cut_lineage(outcomes.withColumn(DATASET, dataset_key(F.col("export_id"), F.col("player_id"))))
-    data = cut_lineage(requested_datasets(req, races, loaded))
+def report_results(req: DataFrame, data: DataFrame) -> DataFrame:
+    """(dataset, report_name, part, payload): the result rows, as JSON, of every report that
+    is wanted of a dataset, each computed once."""
     answers = []
     for report, chart in CHART_BY_REPORT.items():
         wanted = req.where((F.col("status") == "ok") & (F.col("report_name") == report)).select(DATASET).distinct()
@@ -56,13 +55,23 @@ def serve_report_requests(outcomes: DataFrame, races: DataFrame, loaded: DataFra
             cols = [c for c in plan.columns if c != DATASET]
             answers.append(plan.select(DATASET, F.lit(report).alias("report_name"), F.lit(part).alias("part"),
                                        F.to_json(F.struct(*cols)).alias("payload")))
-    result = answers[0]
-    for a in answers[1:]:
-        result = result.unionByName(a)
-    ok = req.where(F.col("status") == "ok").select("request_id", DATASET, "report_name", "status")
-    served = ok.join(result, [DATASET, "report_name"], "left").select(
-        "request_id", "report_name", "status", "part", "payload")
-    failed = req.where(F.col("status") != "ok").select(
-        "request_id", "report_name", "status", F.lit(None).cast("string").alias("part"),
-        F.lit(None).cast("string").alias("payload"))
-    return served.unionByName(failed)
+    return reduce(DataFrame.unionByName, answers)
+
+
+def serve_report_requests(outcomes: DataFrame, races: DataFrame, loaded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One answer for each request, and the result rows that the answers point to.
+
+    Answers: (request_id, report_name, status, dataset, chart_rows, insights). The chart of
+    an ``ok`` request are the ``chart_rows`` rows with its ``dataset`` and ``report_name``
+    in the results (see :func:`report_results`); its insight row comes with the answer.
+    Repeated requests share their results. Other requests have a status alone.
+    """
+    req = stored(outcomes.withColumn(DATASET, dataset_key(F.col("export_id"), F.col("player_id"))), "requests")
+    data = stored(requested_datasets(req, races, loaded), "requested-races")
+    results = stored(report_results(req, data), "report-results")
+    found = results.groupBy(DATASET, "report_name").agg(
+        F.count_if(F.col("part") == "chart").alias("_rows"), F.max(F.when(F.col("part") == "insights", F.col("payload"))).alias("insights"))
+    ok = F.col("status") == "ok"
+    answers = req.withColumn(DATASET, F.when(ok, F.col(DATASET))).join(found, [DATASET, "report_name"], "left").select(
+        "request_id", "report_name", "status", DATASET, F.when(ok, F.coalesce("_rows", F.lit(0))).alias("chart_rows"), "insights")
+    return stored(answers, "answers"), results

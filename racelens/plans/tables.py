@@ -328,15 +328,19 @@ def insight_sentences(spark, tables_dir):
 
 
 def dashboard_report_batch(spark, tables_dir):
-    from racelens.plans.batch import dashboard_report_rows
-    return dashboard_report_rows(races(spark, tables_dir))
+    """Writes the race table and every chart and insight table; returns the reports' rows, read back."""
+    from racelens.plans.batch import dashboard_report_rows, run_dashboard_batch, scratch_folder
+    written = run_dashboard_batch(spark, races(spark, tables_dir), scratch_folder(spark, "dashboard"))
+    return dashboard_report_rows({name: spark.read.parquet(path) for name, path in written.items() if name != "races"})
 
 
 def serve_report_requests(spark, tables_dir):
+    """Writes the results of all requested reports, and one answer for each request; returns the answers."""
     from racelens.plans.serving import serve_report_requests as serve
     ex = _exports_table(spark, tables_dir)
     parsed, loaded = _exports.parsed_and_loaded(ex)
     verdicts = parsed.select("export_id", "status", "data_lines")
     r = races(spark, tables_dir)
     outcomes = _requests.report_request_outcomes(spark.read.parquet(requests_path(tables_dir)), verdicts, r)
-    return serve(outcomes, r, loaded)
+    answers, _ = serve(outcomes, r, loaded)
+    return answers

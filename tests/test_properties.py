@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from racelens.plans import batch, charts, insights, tables
 from racelens.plans.requests import REPORT_NAMES
 from racelens.plans.sentences import insight_sentences
+from racelens.plans.serving import serve_report_requests
+from racelens.sources.exports import load_race_exports, read_race_exports
 from tests.compare import _norm, close
 from tests.plain_csv_reader import judge
 
@@ -47,7 +49,7 @@ def test_keyed_run_equals_single_player_runs(spark, races, fn):
 
 
 def test_dashboard_rows_equal_each_report(spark, races):
-    long = batch.dashboard_report_rows(races)
+    long = batch.dashboard_report_rows(batch.report_plans(races))
     got = long.where(F.col("report_table") == "chart_rolling_average").collect()
     ref = charts.rolling_average(races).collect()
     assert len(got) == len(ref)
@@ -113,15 +115,18 @@ def test_request_outcomes_against_python(spark, folder, request):
 
 
 def test_served_answers_match_reports(spark, tables_small):
-    served = tables.serve_report_requests(spark, tables_small)
+    races, exports = tables.races(spark, tables_small), read_race_exports(spark, tables.exports_path(tables_small))
     outcomes = tables.report_request_outcomes(spark, tables_small)
-    ok = {r.request_id for r in outcomes.where(F.col("status") == "ok").collect()}
-    answered = {r.request_id for r in served.where(F.col("part").isNotNull()).select("request_id").distinct().collect()}
-    assert answered <= ok
-    one = outcomes.where((F.col("status") == "ok") & F.col("export_id").isNull()
-                         & (F.col("report_name") == "stats")).first()
-    if one is not None:
-        payload = [json.loads(r.payload) for r in served.where((F.col("request_id") == one.request_id)
-                                                                & (F.col("part") == "chart")).collect()]
-        ref = charts.career_stats(tables.races(spark, tables_small)).where(F.col("player_id") == one.player_id).first()
-        assert payload[0]["total_races"] == ref.total_races
+    answers, results = serve_report_requests(outcomes, races, load_race_exports(exports))
+    answers, status = answers.collect(), {r.request_id: r.status for r in outcomes.collect()}
+    assert {a.request_id: a.status for a in answers} == status and len(answers) == len(status)
+    charted = {(r.dataset, r.report_name): r.n for r in results.where("part = 'chart'").groupBy("dataset", "report_name").agg(
+        F.count("*").alias("n")).collect()}
+    ok = [a for a in answers if a.status == "ok"]
+    assert ok and all(a.chart_rows == charted.get((a.dataset, a.report_name), 0) for a in ok)
+    assert all(a.chart_rows is None and a.dataset is None for a in answers if a.status != "ok")
+    assert all((a.insights is None) == (a.report_name == "stats") for a in ok)
+    stats = {f"history:{r.player_id}": r.total_races for r in charts.career_stats(races).collect()}
+    served = {r.dataset: json.loads(r.payload)["total_races"] for r in results.where("report_name = 'stats'").collect()}
+    own = {x: n for x, n in served.items() if x.startswith("history:")}
+    assert own and all(stats[x] == n for x, n in own.items())
