@@ -6,7 +6,7 @@ row per (player_id, race_num): the latest delivery, then the greatest wpm
 (nulls lowest), then the greatest accuracy; remaining columns break any further
 tie so the choice never depends on row order. Values stay as delivered.
 
-The reduction is a single hash aggregate on the race key, so it pre-aggregates
+The reduction is one aggregate on the race key, so it pre-aggregates
 on the map side and does not care how many races one player has.
 """
 

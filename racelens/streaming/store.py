@@ -59,4 +59,4 @@ def read_committed(spark: SparkSession, root: str, table: str, schema: str | Non
     ids = committed_ids(spark, root)
     if before is not None:
         ids = ids.where(F.col("batch_id") < before)
-    return rows.join(F.broadcast(ids), "batch_id", "left_semi")
+    return rows.join(ids, "batch_id", "left_semi")  # ids grow with the batches: Spark broadcasts them while they are few
