@@ -106,29 +106,34 @@ def normalised(text: str) -> str:
 
 
 _KNOWN = {normalised(text): name for name, text in SENTENCES.items()}
-_LONGEST = max(map(len, _KNOWN))
+_BEGINNINGS = {known[:m.start()] for known in _KNOWN for m in re.finditer(r" |$", known)}
 _RULES = defaultdict(list)
 for _license, _names in sorted(RULES, key=lambda x: -len(x[1])):
     _RULES[_names[0]].append((_license, _names))
 
 
-def known_sentences(text: str) -> list[tuple[int, str]]:
-    """Number of the sentence in the text, and identifier, of each known sentence."""
-    found = []
-    for number, sentence in enumerate(_SENTENCE_END.split(text)):
-        lines = [normalised(x) for x in sentence.split("\n")]
-        i = 0
-        while i < len(lines):  # a notice on its own line may have no mark before or after it
-            joined, name, end = lines[i], _KNOWN.get(lines[i]), i + 1
-            for j in range(i + 1, len(lines)):
-                joined = f"{joined} {lines[j]}".strip()
-                if len(joined) > _LONGEST:
-                    break
-                if joined in _KNOWN:
-                    name, end = _KNOWN[joined], j + 1
-            if name:
-                found.append((number, name))
-            i = end if name else i + 1
+def known_sentences(text: str) -> list[tuple[int, int, str]]:
+    """First and last sentence of the text, by number, and identifier of each known sentence.
+
+    A known sentence may itself hold marks that end a sentence, as in "v. 2.0", so it may
+    take several of the text's.
+    """
+    lines = [(number, words) for number, sentence in enumerate(_SENTENCE_END.split(text))
+             for line in sentence.split("\n") if (words := normalised(line))]
+    found, i = [], 0
+    while i < len(lines):  # a notice on its own line may have no mark before or after it
+        joined, name, end = "", None, i + 1
+        for j in range(i, len(lines)):
+            if name and lines[j][0] > lines[j - 1][0]:
+                break
+            joined = f"{joined} {lines[j][1]}".strip()
+            if joined not in _BEGINNINGS:
+                break
+            if joined in _KNOWN:
+                name, end = _KNOWN[joined], j + 1
+        if name:
+            found.append((lines[i][0], lines[end - 1][0], name))
+        i = end
     return found
 
 
@@ -138,11 +143,11 @@ def licenses(text: str | None) -> list[tuple[str, str, int, int]]:
         return []
     sentences, found, i = known_sentences(text), [], 0
     while i < len(sentences):
-        for license_, names in _RULES[sentences[i][1]]:
+        for license_, names in _RULES[sentences[i][2]]:
             last = i + len(names) - 1
             part = sentences[i:last + 1]
-            if [x[1] for x in part] == names and all(b[0] - a[0] <= MOST_BETWEEN + 1 for a, b in zip(part, part[1:])):
-                found.append((license_, " ".join(names), part[0][0], part[-1][0]))
+            if [x[2] for x in part] == names and all(b[0] - a[1] <= MOST_BETWEEN + 1 for a, b in zip(part, part[1:])):
+                found.append((license_, " ".join(names), part[0][0], part[-1][1]))
                 i = last
                 break
         i += 1

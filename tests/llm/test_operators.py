@@ -178,6 +178,18 @@ def test_licenses():
     assert all(any(x in licenses.normalised(y) for x in licenses.MARKERS) for y in licenses.SENTENCES.values())
 
 
+def test_every_license_sentence_and_rule_is_found():
+    for name, text in licenses.SENTENCES.items():
+        assert [x[2] for x in licenses.known_sentences(text)] == [name]
+    for license_, names in licenses.RULES:
+        text = "\n".join(licenses.SENTENCES[x] for x in names)
+        assert [x[:2] for x in licenses.licenses(text)] == [(license_, " ".join(names))]
+    header = ("// This program is free software; you can redistribute it and/or modify\n// it under the terms of the GNU General Public License as "
+              "published by\n// the Free Software Foundation; either version 3 of the License, or\n// (at your option) any later version.\n")
+    assert licenses.licenses(f"int x;\n\n{header}") == [("GPL-3.0-or-later", "gpl-3-later", 1, 3)]
+    assert licenses.licenses("Licensed under the Apache License, Version 2.0.\nThe License")[0][:2] == ("Apache-2.0", "apache-notice")
+
+
 def test_license_table(docs, empty, spark):
     texts = spark.createDataFrame([(1, "Licensed under CC BY-NC 4.0."), (None, "x"), (2, None)], "doc_id long, text string")
     assert [(x.doc_id, x.license) for x in licenses.find_licenses(texts).collect()] == [(1, "CC-BY-NC-4.0")]
