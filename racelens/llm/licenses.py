@@ -71,6 +71,13 @@ SENTENCES = {
     "unlicense-grant": "This is free and unencumbered software released into the public domain.",
 }
 
+#: Known sentences that name an owner, normalised and with any name in its place.
+OWNED = {
+    "bsd-endorse": re.compile(r"(?:neither the names? of .{1,200} may|the names? of .{1,200} may not) be used to endorse or promote products "
+                              r"derived from this software without (?:specific )?prior written permission"),
+}
+_OWNED_BEGINNINGS, _LONGEST_OWNED = ("neither the name", "the name"), 400
+
 #: Licence, and sentences that must follow each other in this order.
 RULES = [
     ("MIT", ["mit-notice"]), ("MIT", ["mit-notice-2"]), ("MIT", ["mit-notice-3"]), ("MIT", ["mit-grant", "mit-condition"]),
@@ -112,6 +119,16 @@ for _license, _names in sorted(RULES, key=lambda x: -len(x[1])):
     _RULES[_names[0]].append((_license, _names))
 
 
+def _identifier(words: str) -> str | None:
+    if words.startswith(_OWNED_BEGINNINGS):
+        return next((name for name, pattern in OWNED.items() if pattern.fullmatch(words)), None)
+    return _KNOWN.get(words)
+
+
+def _may_go_on(words: str) -> bool:
+    return words in _BEGINNINGS or words.startswith(_OWNED_BEGINNINGS) and len(words) <= _LONGEST_OWNED
+
+
 def known_sentences(text: str) -> list[tuple[int, int, str]]:
     """First and last sentence of the text, by number, and identifier of each known sentence.
 
@@ -127,10 +144,10 @@ def known_sentences(text: str) -> list[tuple[int, int, str]]:
             if name and lines[j][0] > lines[j - 1][0]:
                 break
             joined = f"{joined} {lines[j][1]}".strip()
-            if joined not in _BEGINNINGS:
+            if not _may_go_on(joined):
                 break
-            if joined in _KNOWN:
-                name, end = _KNOWN[joined], j + 1
+            if known := _identifier(joined):
+                name, end = known, j + 1
         if name:
             found.append((lines[i][0], lines[end - 1][0], name))
         i = end

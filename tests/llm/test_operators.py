@@ -190,6 +190,16 @@ def test_every_license_sentence_and_rule_is_found():
     assert licenses.licenses("Licensed under the Apache License, Version 2.0.\nThe License")[0][:2] == ("Apache-2.0", "apache-notice")
 
 
+@pytest.mark.parametrize("clause", [
+    "Neither the name of Example Corp. nor the names of its\n   contributors may be used", "The name\n of Ann Example may not be used",
+    "Neither the names of the copyright holders nor the names of their contributors may be used"])
+def test_bsd_clause_with_a_named_owner(clause):
+    """The owners are invented."""
+    bsd = "\n".join(licenses.SENTENCES[x] for x in ("bsd-grant", "bsd-source", "bsd-binary"))
+    last = f"3. {clause} to endorse or promote products derived from this software without specific prior written permission."
+    assert [x[0] for x in licenses.licenses(f"{bsd}\n{last}")] == ["BSD-3-Clause"]
+
+
 def test_license_table(docs, empty, spark):
     texts = spark.createDataFrame([(1, "Licensed under CC BY-NC 4.0."), (None, "x"), (2, None)], "doc_id long, text string")
     assert [(x.doc_id, x.license) for x in licenses.find_licenses(texts).collect()] == [(1, "CC-BY-NC-4.0")]
