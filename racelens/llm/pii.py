@@ -3,9 +3,11 @@
 Patterns find well-formed e-mail addresses, IP addresses, card and phone numbers. People
 repeat such data in forms that no pattern takes, say a phone number without its prefix.
 So the words of a document that hold digits or an at sign form a random field: neighbours
-are tied, and so are distant words with the same characters, each to the one before. The
+are tied, and so are distant words with the same characters, and those of the same number
+however it is divided and with or without its country prefix, each to the one before. The
 words that patterns found are given; loopy message passing carries their labels to the
-others. The weights are learnt from words whose labels the patterns give.
+others. The weights are learnt from words whose labels the patterns give; only equal
+numbers have a fixed one, as they are the same data.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ TRAINING_WORDS = 20_000
 #: A word is added when its label is at least this likely.
 LEAST_BELIEF = 0.9
 ROUNDS = 10
+#: Weight of equal labels for equal numbers.
+SAME_NUMBER = 12.0
 
 _LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -33,6 +37,8 @@ _DIGIT = re.compile(r"[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]")
 _WORD = re.compile(r"[^\x20\x09-\x0D]++")
 _TELLING = re.compile(r"[0-9@]")
+#: Digits of numbers that are compared, and of those that may have a country prefix or a leading zero.
+NUMBER_DIGITS, PREFIXED_DIGITS = range(7, 20), range(9, 16)
 _OUTER_MARKS = ".,;:!?\"'*#$%&|<>"
 
 Span = tuple[str, int, int]
@@ -75,7 +81,7 @@ class Field:
 
     def __init__(self, text: str, base: list[Span]):
         self.spans, self.labels = [], []
-        keys = []
+        keys, numbers = [], []
         marks = sorted((start, end, KINDS.index(kind) + 1) for kind, start, end in base)
         i = 0
         for m in _WORD.finditer(text):
@@ -89,6 +95,7 @@ class Field:
             self.spans.append((start, start + len(word)))
             digits = _NOT_DIGIT.sub("", word)
             keys.append(word.lower() if "@" in word else digits if len(digits) > 2 else None)
+            numbers.append("" if "@" in word else digits)
         n = len(keys)
         near = [i for i in range(n - 1) if self.spans[i + 1][0] - self.spans[i][1] <= 2]
         self.chain = np.array([(i, i + 1) for i in near], np.int64).reshape(-1, 2)
@@ -99,8 +106,43 @@ class Field:
                     skips.append((last[key], i))
                 last[key] = i
         self.skips = np.array(skips, np.int64).reshape(-1, 2)
+        ties = self._repeats(numbers, self.labels, set(near))
+        self.known = list(self.labels)  # with those of equal numbers
+        for a, b in ties + ties[::-1]:
+            self.known[a], self.known[b] = self.known[a] or self.known[b], self.known[b] or self.known[a]
+        # Among numbers that no pattern found, a fixed tie would only count the same doubt twice.
+        self.repeats = np.array([x for x in ties if self.known[x[0]]], np.int64).reshape(-1, 2)
         self.features = np.array([self._features(text[a:b]) for a, b in self.spans], np.float64).reshape(n, N_FEATURES)
 
+    @staticmethod
+    def _repeats(digits: list[str], labels: list[int], near: set[int]) -> list[tuple[int, int]]:
+        """Ties between the words of equal numbers; neighbouring words may make up one.
+
+        Each number is tied to the one before, or to one before that a pattern found.
+        """
+        last: dict[str, tuple[int, int]] = {}
+        ties = []
+        for end in range(len(digits)):
+            number, start, forms, best = "", end, {}, ("", 0, 0, 0)
+            while digits[start] and len(number := digits[start] + number) in range(NUMBER_DIGITS.stop):
+                if len(number) in NUMBER_DIGITS:
+                    prefix = min(3, len(number) - 8, len(digits[start]) - 1) if len(number) in PREFIXED_DIGITS else 0
+                    for form in (number[i:] for i in range(prefix + 1)):
+                        forms.setdefault(form, (start, end))
+                        if len(form) > len(best[0]) and form in last and last[form][1] < start:
+                            best = form, start, *last[form]
+                if start - 1 not in near:
+                    break
+                start -= 1
+            form, start, a, b = best
+            if form:
+                ties += [(b - i, end - i) for i in range(min(b - a, end - start) + 1)]
+                # Where one has more words, the others need a tie only if no pattern found them.
+                ties += [(i, start) for i in range(a, b - end + start) if not labels[i]]
+                ties += [(a, i) for i in range(start, end - b + a) if not labels[i]]
+            last |= {x: place for x, place in forms.items() if labels[end] or x not in last or not labels[last[x][1]]}
+        return ties
+
     @staticmethod
     def _features(word: str) -> list[float]:
         digits = len(_NOT_DIGIT.sub("", word))
@@ -141,11 +183,12 @@ def beliefs(field: Field, weights: np.ndarray) -> np.ndarray:
     given = np.array(field.labels, np.int64)
     own = field.features @ weights[:N_FEATURES]
     own = np.where((given > 0)[:, None], np.where(np.eye(N_LABELS)[given] > 0, 0.0, -50.0), own)
-    ties = np.vstack([field.chain, field.skips])
+    ties = np.vstack([field.chain, field.skips, field.repeats])
     start, end = np.r_[ties[:, 0], ties[:, 1]], np.r_[ties[:, 1], ties[:, 0]]
     back = np.roll(np.arange(len(start)), len(ties))
     chain, skip = (weights[i:i + N_LABELS] for i in (N_FEATURES, N_FEATURES + N_LABELS))
-    pull = np.concatenate([np.repeat(x[None], len(y), 0) for x, y in ((chain, field.chain), (skip, field.skips))] * 2)
+    kinds = ((chain, field.chain), (skip, field.skips), (SAME_NUMBER * np.eye(N_LABELS), field.repeats))
+    pull = np.concatenate([np.repeat(x[None], len(y), 0) for x, y in kinds] * 2)
     sent = np.zeros((len(start), N_LABELS))
     for _ in range(ROUNDS):
         total = own.copy()
@@ -161,14 +204,11 @@ def beliefs(field: Field, weights: np.ndarray) -> np.ndarray:
 def personal_data(text: str | None, weights: np.ndarray) -> tuple[list[Span], list[Span]]:
     """Spans by pattern, and all spans with those that the field adds.
 
-    The field carries labels on from words that patterns found; a text without any, or
-    with no other word tied to one, is left as it is.
+    The field judges every word with digits or an at sign that no pattern found.
     """
     base = patterns(text or "")
-    if not base:
-        return base, base
-    field = Field(text, base)
-    if 0 not in field.labels or not len(field.skips):
+    field = Field(text or "", base)
+    if 0 not in field.labels:
         return base, base
     likely = beliefs(field, weights)
     label = likely.argmax(1)
@@ -182,23 +222,31 @@ def personal_data(text: str | None, weights: np.ndarray) -> tuple[list[Span], li
     return base, sorted(base + added, key=lambda x: (KINDS.index(x[0]), *x[1:]))
 
 
+def examples(text: str) -> tuple[np.ndarray, list[int]]:
+    """Rows and labels that the weights are learnt from, one for each word of a text.
+
+    Words of a number that a pattern found elsewhere in the text have its label.
+    """
+    field = Field(text, patterns(text))
+    field.labels = field.known
+    return np.hstack([field.features, field.neighbours()]), field.known
+
+
 def train(docs: DataFrame, words: int = TRAINING_WORDS) -> np.ndarray:
     """Learns the weights from the first ``words`` words of ``docs`` that hold digits or at
-    signs, in documents where a pattern finds something."""
-    def examples(batches):
+    signs."""
+    def learnt_from(batches):
         for batch in batches:
             rows, labels = [], []
             for text in batch.column(0):
-                if base := patterns(text := text.as_py()):
-                    field = Field(text, base)
-                    if field.labels:
-                        rows += np.hstack([field.features, field.neighbours()]).tolist()
-                        labels += field.labels
+                own = examples(text.as_py())
+                rows += own[0].tolist()
+                labels += own[1]
             if rows:
                 yield pa.RecordBatch.from_pydict({"row": pa.array(rows, pa.list_(pa.float64())), "label": pa.array(labels, pa.int64())})
 
     texts = docs.select(F.col("text").cast("string").alias("text")).where("text is not null")
-    found = texts.mapInArrow(examples, "row array<double>, label long").limit(words).collect()
+    found = texts.mapInArrow(learnt_from, "row array<double>, label long").limit(words).collect()
     return learn(np.array([x.row for x in found]).reshape(len(found), N_FEATURES + 2 * N_LABELS), np.array([x.label for x in found], np.int64))
 
 

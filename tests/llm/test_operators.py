@@ -270,6 +270,21 @@ def test_field_labels_repeated_numbers():
     assert pii.personal_data("nothing but 555 014 2368", weights) == ([], [])
 
 
+def test_field_ties_numbers_in_other_forms():
+    """All numbers are invented."""
+    rng = random.Random(8)
+    rows, labels = zip(*(pii.examples(f"call +1 ({rng.randint(200, 999)}) 555-{rng.randint(1000, 9999)} for order {rng.randint(10**7, 10**9)}")
+                         for _ in range(100)))
+    weights = pii.learn(np.vstack(rows), np.concatenate(labels))
+    for first, again in [("+17435553824", "7435553824"), ("+1 (743) 555-3824", "743-555-3824"), ("+1 (743) 555-3824", "743 555 3824"),
+                         ("+1-743-555-3824", "7435553824"), ("+49 30 1234567", "030 1234567")]:
+        for text in (f"call {first} now, or {again} then, not 2126667788", f"call {again} now, or {first} then, not 2126667788"):
+            base, spans = pii.personal_data(text, weights)
+            assert [text[a:b] for _, a, b in base] == [first]
+            assert [(kind, text[a:b]) for kind, a, b in set(spans) - set(base)] == [("phone", again)], text
+    assert pii.personal_data("order 2126667788 or 212 666 7788", weights) == ([], [])
+
+
 def test_personal_data_table(docs, rows, empty, spark):
     assert {x.doc_id for x in pii.find_personal_data(docs).collect()} == dict(rows).keys()
     assert pii.find_personal_data(empty).count() == 0
