@@ -22,6 +22,19 @@ def test_stages_keep_the_columns_of_documents(spark, folder):
     assert pieces.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
 
 
+def test_documents_with_null_or_repeated_ids(spark):
+    """One of each group of copies stays and no benchmark item does, whatever the ids. The texts are made up."""
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    copied, unnamed, single = (" ".join(f"{x}{i}" for i in range(80)) for x in "abc")
+    leak = spark.read.parquet(f"{path}/benchmark.parquet").first().text
+    rows = [(9, copied), (7, copied), (7, copied), (None, copied), (None, unnamed), (None, unnamed), (7, single)]
+    kept = corpus_pipeline.near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string").repartition(3), path)
+    assert sorted(map(tuple, kept.collect()), key=lambda x: x[1]) == [(7, copied), (None, unnamed), (7, single)]
+    rows = [(None, leak), (None, single), (7, leak), (7, copied)]
+    kept = corpus_pipeline.benchmark_leaks(spark, spark.createDataFrame(rows, "doc_id long, text string"), path)
+    assert sorted(map(tuple, kept.collect()), key=lambda x: x[1]) == [(7, copied), (None, single)]
+
+
 def test_no_documents(spark):
     path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = spark.read.parquet(f"{path}/documents.parquet").where("false")
