@@ -1,11 +1,10 @@
-"""Long repeated passages by a sparse suffix array.
+"""Long repeated passages by comparing windows around shared anchors.
 
-A full suffix array has an entry for each word. Here only suffixes that start at an
-anchor are kept: a word group whose hash is the least of all groups in some window of
+An anchor is a word group whose hash is the least of all groups in some window of
 the shortest passage looked for. Anchors depend on the words alone, so two copies of a
-passage have the same ones. The kept suffixes are sorted by their anchor; those without
-a neighbour of the same anchor repeat nothing. From shared anchors, matches are extended
-to the left and right as far as the words agree.
+passage have the same ones. Text whose anchor stands nowhere else repeats nothing. In the
+rest, all windows of the shortest length are compared, as ``window_dedup`` does, and
+repeated ones that overlap or touch make up a passage. No suffixes are sorted.
 """
 
 from __future__ import annotations
