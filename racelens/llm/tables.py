@@ -13,13 +13,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from racelens.llm import (decontamination, licenses, line_cleaning, packing, pii, simhash, suffix_dedup, token_index, warc,
-                          window_dedup)
+from racelens.llm import (alignment, decontamination, licenses, line_cleaning, merkle, packing, pii, simhash, suffix_dedup,
+                          token_index, url_filter, warc, window_dedup)
 
 #: The tokenizer file, in the folder that TOKENIZER_DIR names.
 TOKENIZER = "byte_bpe_50k.json"
+#: A sentencepiece model there, to compare with.
+OTHER_TOKENIZER = "piece_bpe_32k.model"
 SHARD_END_ID, PACKING_END_ID, SEQUENCE = 2, 0, 1024
 SIMHASH_WORDS, SIMHASH_BITS = 3, 3
+#: Parts of sites and whether they are blocked.
+URL_RULES = {"net/": True, "example.net/en/": False, "example.com/de/": True, "org/fr/": False}
+#: A host with one of these in its name counts as an example of a blocked one, any other as one of an allowed one.
+UNWANTED = ["bets", "casino", "loans", "pills", "porn", "spam", "viagra"]
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -96,3 +102,34 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the WARC archives of all pages hold for each of them."""
     return warc.archive_pages(spark, _table(spark, tables_dir, "pages"))
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of every document in a hash tree over all of them, and whether a copy still matches it.
+
+    The copies stand in for what a user of the data holds: in about a fifth of them the
+    text was put in lower case (A-Z).
+    """
+    docs = _table(spark, tables_dir, "documents")
+    fields = [F.col(x) for x in ("doc_id", "source", "lang", "n_chars")]
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    changed = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    leaf = merkle.row_hash(*fields, F.col("text"))
+    copy = merkle.row_hash(*fields, F.translate("text", letters, letters.lower()))
+    leaves, runs, root = merkle.build(docs.select("doc_id", "source", leaf.alias("leaf"), F.when(changed, copy).alias("copy")), "source", "doc_id")
+    proved = merkle.prove(leaves.withColumn("copy", F.coalesce("copy", "leaf")), runs, "copy")
+    return proved.select("doc_id", "leaf", "subroot", F.lit(root).alias("root"), F.sha2("proof", 256).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.lit(root)).alias("verified"))
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's address is blocked: by rules, else by trees learnt from hosts with telling names."""
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url")
+    model = url_filter.train(pages.select("url", url_filter.host_of(F.col("url")).rlike("|".join(UNWANTED)).alias("blocked")))
+    return url_filter.judge_urls(pages, URL_RULES, model).select("page_id", "host", "path", "rule", "verdict")
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how common their pairs are."""
+    other = os.path.join(os.environ["TOKENIZER_DIR"], OTHER_TOKENIZER)
+    return alignment.align_documents(_table(spark, tables_dir, "documents"), tokenizer(), other)
