@@ -35,8 +35,8 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").lower().encode().translate(_TO_SPACE).split()
 
 
-def shingles(words: list[bytes]) -> list[tuple[bytes, ...]]:
-    return list(zip(*(words[i:] for i in range(SHINGLE))))
+def shingles(words: list[bytes], size: int = SHINGLE) -> list[tuple[bytes, ...]]:
+    return list(zip(*(words[i:] for i in range(size))))
 
 
 class LengthClass:
@@ -50,7 +50,7 @@ class LengthClass:
             counts = Counter(terms)
             norm = K1 * (1 - B + B * len(terms) / mean_length)
             scores = {t: float(idf[t]) * n * (K1 + 1) / (n + norm) for t, n in counts.items()}
-            may_lack = math.floor((1 - LEAST_OVERLAP) * (len(terms) - SHINGLE + 1) + 1e-9)  # each word lacking costs a shingle at least
+            may_lack = math.floor((1 - LEAST_OVERLAP) * max(1, len(terms) - SHINGLE + 1) + 1e-9)  # each word lacking costs a shingle at least
             least = sum(sorted(scores.values())[:max(1, len(scores) - may_lack)])
             block = place * self.wide.shape[1] // len(items)
             for t, score in scores.items():
@@ -107,12 +107,17 @@ class LengthClass:
 
 
 class BenchmarkIndex:
-    """Items given as (id, question, answer or null); those under five words are left out."""
+    """Items given as (id, question, answer or null).
+
+    A question under five words is one shingle of all its words. Alone it is an ordinary
+    phrase, so it is left out unless it has an answer.
+    """
 
     def __init__(self, items: list[tuple]):
-        self.items = [(name, words, words_of(answer)) for name, question, answer in items
-                      if len(words := words_of(question)) >= SHINGLE]
-        self.shingles = [frozenset(shingles(words)) for _, words, _ in self.items]
+        split = [(name, words_of(question), words_of(answer)) for name, question, answer in items]
+        self.items = [x for x in split if len(x[1]) >= SHINGLE or x[1] and x[2]]
+        self.sizes = [min(SHINGLE, len(words)) for _, words, _ in self.items]
+        self.shingles = [frozenset(shingles(words, size)) for (_, words, _), size in zip(self.items, self.sizes, strict=True)]
         self.terms: dict[bytes, int] = {}
         coded = [[self.terms.setdefault(w, len(self.terms) + 1) for w in words] for _, words, _ in self.items]
         n, held = len(coded), np.zeros(len(self.terms) + 1)
@@ -139,14 +144,15 @@ class BenchmarkIndex:
                 own = set(terms[a:b].tolist())
                 if part.wide[list(own)].sum(0).max() < 1 - 1e-4:  # no block has an item that can reach the threshold
                     continue
-                there = None
+                split = {}
                 for number, score in part.search(own):
-                    there = there or shingles(words[a:b])
+                    size = self.sizes[number]
+                    there = split[size] = split.get(size) or shingles(words[a:b], size)
                     at = [i for i, x in enumerate(there) if x in self.shingles[number]]
                     overlap = len({there[i] for i in at}) / len(self.shingles[number])
                     if overlap < LEAST_OVERLAP or not self._answered(number, words, a, b):
                         continue
-                    found = (overlap, score, a + at[0], a + at[-1] + SHINGLE)
+                    found = (overlap, score, a + at[0], a + at[-1] + size)
                     best[number] = max(best.get(number, found), found, key=lambda x: x[0])
         return [(self.items[number][0], score, overlap, a, b) for number, (overlap, score, a, b) in sorted(best.items())]
 
@@ -167,8 +173,8 @@ def benchmark_matches(docs: DataFrame, items: DataFrame) -> DataFrame:
     shingles and, where the item has an answer, as much of that next to it (a shorter
     answer must be there whole). Returns one row for each document and item: ``doc_id``,
     ``item_id``, ``score`` (1 is the threshold), ``overlap``, ``first_word`` and
-    ``end_word``. Items under five words, null ones too, are never found. Null and empty
-    texts match nothing; repeated rows are each reported, repeated items too; a null id
+    ``end_word``. A question under five words must be there whole, with its answer; without
+    one it is never found, nor is a null question. Null and empty texts match nothing; repeated rows are each reported, repeated items too; a null id
     stays null; other columns are ignored.
     """
     schema = "doc_id long, item_id long, score double, overlap double, first_word long, end_word long"

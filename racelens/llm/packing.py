@@ -85,10 +85,10 @@ class _Rows:
             yield pa.RecordBatch.from_arrays(columns, schema=pa.schema(FIELDS))
 
 
-def _pack(tokenizer: str, end_id: int, size: int, limit: int):
+def _pack(tokenizer: str, special_as_text: bool, end_id: int, size: int, limit: int):
     def pack(batches):
         task = TaskContext.get().partitionId()
-        text_encoder, windows, rows, n = encoder(tokenizer), OpenWindows(size, limit), _Rows(task), 0
+        text_encoder, windows, rows, n = encoder(tokenizer, special_as_text), OpenWindows(size, limit), _Rows(task), 0
         end, width = np.array([end_id], text_encoder.dtype).tobytes(), text_encoder.dtype.itemsize
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
@@ -134,18 +134,19 @@ def _merge(size: int, limit: int, width: int):
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = 1024,
-                   open_windows: int = OPEN_WINDOWS) -> DataFrame:
+                   open_windows: int = OPEN_WINDOWS, special_as_text: bool = False) -> DataFrame:
     """Packs ``docs`` (``doc_id``, ``text``) into sequences of at most ``size`` ids.
 
     Returns one row for each piece of a document: ``doc_id``, ``start`` (its document's
     ids before it), ``length``, ``doc_tokens``, ``ids`` (little-endian, 16-bit where the
     vocabulary allows, else 32-bit), ``sequence_id`` and ``offset``, its place in the
-    sequence. Each id lies in exactly one piece; ``end_id`` ends each document. A null or
+    sequence. Where a text spells a special token, it gets that token's id unless
+    ``special_as_text``. Each id lies in exactly one piece; ``end_id`` ends each document. A null or
     empty text is the end id alone; repeated rows are packed as often as they occur; a
     null ``doc_id`` stays null; other columns are ignored. No rows give no pieces.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    packed = saved(rows.mapInArrow(_pack(tokenizer, end_id, size, open_windows), SCHEMA), "packed")
+    packed = saved(rows.mapInArrow(_pack(tokenizer, special_as_text, end_id, size, open_windows), SCHEMA), "packed")
     left = packed.where("sequence_id is null").repartition(F.floor(F.col("task") / MERGED_TASKS))
     merged = left.sortWithinPartitions(F.desc("length"), "doc_id", "start").mapInArrow(
         _merge(size, open_windows, encoder(tokenizer).dtype.itemsize), SCHEMA)

@@ -133,10 +133,10 @@ class TokenShard:
             first = last
 
 
-def _write_shards(folder: str, tokenizer: str, end_id: int):
+def _write_shards(folder: str, tokenizer: str, end_id: int, special_as_text: bool):
     def write(batches):
         system, path = open_folder(folder)
-        text_encoder = encoder(tokenizer)
+        text_encoder = encoder(tokenizer, special_as_text)
         end = np.array([end_id], text_encoder.dtype).tobytes()
         # A repeated task writes a file of its own; the list of shards names only one of them.
         shard, name = TaskContext.get().partitionId(), f"{uuid.uuid4().hex}.tokens"
@@ -166,11 +166,12 @@ def _write_shards(folder: str, tokenizer: str, end_id: int):
     return write
 
 
-def write_token_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> DataFrame:
+def write_token_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int, special_as_text: bool = False) -> DataFrame:
     """Encodes ``docs`` (``doc_id``, ``text``) into shard files below ``folder``.
 
     Documents lie in ascending ``doc_id`` order across and within shards; ``end_id``
-    follows each. Returns the list of shards: ``shard``, ``file``, ``n_docs``,
+    follows each. Where a text spells a special token, it gets that token's id unless
+    ``special_as_text``. Returns the list of shards: ``shard``, ``file``, ``n_docs``,
     ``n_tokens`` and ``start``, the ids in all shards before. Save the list with the
     files: files it does not name are left from repeated tasks. A null or empty text is
     the end id alone; rows without a ``doc_id`` come first; repeated rows are kept, and
@@ -178,7 +179,7 @@ def write_token_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     shards = saved(rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(
-        _write_shards(folder, tokenizer, end_id), "shard long, file string, n_docs long, n_tokens long"), "shards")
+        _write_shards(folder, tokenizer, end_id, special_as_text), "shard long, file string, n_docs long, n_tokens long"), "shards")
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # one row for each file
     return shards.withColumn("start", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
 

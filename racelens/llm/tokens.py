@@ -26,7 +26,10 @@ _PARTS = re.compile(r"(?<=[A-Za-z0-9À-ÖØ-öø-ÿ])(?=[.,;:!?#$%&*\n])|(?<=[.,
 
 
 class TextEncoder:
-    """Encodes texts to ids, without special tokens; their strings count as plain text.
+    """Encodes texts to ids, adding no special tokens.
+
+    The string of a special token in a text gives that token's id, as in a plain call of the
+    tokenizer; with ``special_as_text`` it counts as ordinary text.
 
     A byte-level tokenizer never joins a space to the text before it, so a text can
     be cut in front of every space that follows a visible character and the pieces
@@ -34,9 +37,9 @@ class TextEncoder:
     Other tokenizers get each text whole.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special_as_text: bool = False):
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = special_as_text
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._code = "H" if self.dtype.itemsize == 2 else "I"
         with open(path, encoding="utf-8") as file:
@@ -45,8 +48,9 @@ class TextEncoder:
         self._by_piece = (settings.get("normalizer") is None and splitter.get("type") == "ByteLevel"
                           and splitter.get("use_regex", True) and not splitter.get("add_prefix_space"))
         self._line_end = self._tokenizer.encode("\n", add_special_tokens=False).ids[0] if self._by_piece else None
+        added = [x["content"] for x in settings.get("added_tokens") or [] if not (special_as_text and x.get("special"))]
+        self._added = re.compile("|".join(map(re.escape, added))) if added else None
         self._known: dict[str, bytes] = {}
-
         self._parts: dict[str, bytes] = {}
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
@@ -57,7 +61,7 @@ class TextEncoder:
         """The ids of one text; none for an empty text or null."""
         if not text:
             return np.empty(0, self.dtype)
-        if not self._by_piece:
+        if not self._by_piece or self._added and self._added.search(text):
             return np.frombuffer(self._encoded([text])[0], self.dtype)
         if _WHITE_THEN_SPACE.search(text):
             first, *rest = _BEFORE_SPACE.split(text)
@@ -103,7 +107,7 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=4)
-def encoder(path: str) -> TextEncoder:
+def encoder(path: str, special_as_text: bool = False) -> TextEncoder:
     """The encoder of a tokenizer file, one for each Python worker."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task for each core
-    return TextEncoder(path)
+    return TextEncoder(path, special_as_text)

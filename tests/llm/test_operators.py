@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from racelens.llm import (decontamination, licenses, line_cleaning, packing, pii, simhash, suffix_dedup, tables, token_index,
-                          warc, window_dedup)
+                          tokens, warc, window_dedup)
 from racelens.llm.shared import new_folder
 from tests.llm import plain
 
@@ -59,7 +59,6 @@ def unnamed(spark):
 
 def test_token_shards_hold_every_id(spark, docs, rows, empty, unnamed):
     plain_tokenizer = Tokenizer.from_file(tables.tokenizer())
-    plain_tokenizer.encode_special_tokens = True
     wanted, start = [], 0
     for doc_id, text in sorted(rows):
         ids = [*plain_tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
@@ -79,12 +78,17 @@ def test_token_shard_gives_any_document(spark, docs, rows):
         with token_index.TokenShard(folder, row.file) as shard:
             for i in range(0, row.n_docs, 7):
                 own = Tokenizer.from_file(tables.tokenizer()).encode(texts[shard.doc_id(i)] or "", add_special_tokens=False).ids
-                if "<|endoftext|>" not in (texts[shard.doc_id(i)] or ""):
-                    assert shard.document(i).tolist() == [*own, 2]
+                assert shard.document(i).tolist() == [*own, 2]
                 seen += 1
     assert seen
 
 
+def test_special_tokens_in_texts():
+    ids = lambda special_as_text: tokens.encoder(tables.tokenizer(), special_as_text).ids("a <|endoftext|> b").tolist()
+    assert len(ids(False)) == 4 and 50256 in ids(False)
+    assert len(ids(True)) == 9 and 50256 not in ids(True)
+
+
 @pytest.mark.parametrize("n, top", [(0, 1), (1, 9), (50, 3), (3000, 10**6), (900, 2**62)])
 def test_elias_fano_round_trip(n, top):
     numbers = np.sort(np.random.default_rng(n).integers(-top, top, n))
@@ -144,6 +148,14 @@ def test_answers_must_stand_near_the_question(spark):
     assert [x.item_id for x in decontamination.benchmark_matches(texts, table).collect()] == [1]
 
 
+def test_short_questions_need_their_answer(spark):
+    items = [(1, "Who wrote it?", "Ada Example"), (2, "Who wrote it?", "Bo"), (3, "Who wrote it?", None), (4, "why", "because"), (5, None, "Bo"), (6, "?", "Bo")]
+    texts = [(1, "filler " * 90 + "so who wrote it? Ada Example did" + " more" * 90), (2, "who wrote it, and why"), (3, "Ada Example"), (4, "why? Because."), (5, "who wrote Bo it")]
+    found = decontamination.benchmark_matches(spark.createDataFrame(texts, "doc_id long, text string"),
+                                              spark.createDataFrame(items, "item_id long, question string, answer string")).collect()
+    assert sorted((x.doc_id, x.item_id) for x in found) == [(1, 1), (4, 4)]
+
+
 @pytest.mark.parametrize("open_windows, padding", [(4, 0.05), (packing.OPEN_WINDOWS, 0.01)])
 def test_packing_places_every_id_once(docs, rows, empty, unnamed, open_windows, padding):
     found = packing.pack_documents(docs, tables.tokenizer(), 0, 256, open_windows).collect()
