@@ -1,9 +1,13 @@
 """Exact sums and means.
 
-Speeds and accuracies are summed as exact integers of millionths, so a mean
-does not depend on partitioning or row order and equal means compare equal.
-The total is turned into a double only once, at the end. Values with more than
-six decimal places are rounded to six before summing.
+Speeds and accuracies are summed as exact integers, so a mean does not depend on
+partitioning or row order and equal means compare equal. A value is split into
+whole multiples of 10^9, millionths, and what is left below a millionth, each
+summed on its own; for nearly all values only the millionths are not 0. The total
+is turned into a double only once, at the end.
+
+A value that is not a finite number, or is 10^24 or more, counts as not measured,
+like null: see :func:`measured`.
 """
 
 from __future__ import annotations
@@ -12,49 +16,68 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-MICRO = DecimalType(18, 6)
-# Wide enough for running totals over very long histories.
-MICRO_TOTAL = DecimalType(38, 6)
+UNITS = 1_000_000
+UNIT = DecimalType(20, 0)
+TOTAL = DecimalType(38, 0)
+#: From here on, a value has a part counted in whole multiples of this number.
+LARGE = 1e9
+#: Totals of larger values would not fit.
+LIMIT = 1e24
+#: Parts below a millionth are counted in these units.
+FINE = 1e24
 
 
 def col_(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-UNITS = 1_000_000
-UNIT = DecimalType(20, 0)
-
+def measured(c: str | Column) -> Column:
+    """The value, or null where it is NaN, infinite or beyond :data:`LIMIT`."""
+    return F.when(F.abs(col_(c)) < LIMIT, col_(c))
 
-def units(c: str | Column) -> Column:
-    """The value in integer millionths, ``rint(x * 10^6)`` (null stays null).
 
-    The integer goes through a long into a decimal, so totals cannot overflow.
-    """
-    return F.rint(col_(c) * F.lit(float(UNITS))).cast("long").cast(UNIT)
+def _below_large(x: Column) -> Column:
+    return F.when(F.abs(x) < LARGE, x).otherwise(measured(x) % LARGE)
 
 
 def units_long(c: str | Column) -> Column:
-    """:func:`units` as a long, for fast per-row integer arithmetic."""
-    return F.rint(col_(c) * F.lit(float(UNITS))).cast("long")
+    """The value in integer millionths, ``rint(x * 10^6)``, without its whole multiples of
+    10^9 (:func:`large_long`). Null where it is not measured."""
+    return F.rint(_below_large(col_(c)) * float(UNITS)).cast("long")
+
 
+def large_long(c: str | Column) -> Column:
+    """The whole multiples of 10^9 in the value: 0 for all but huge ones."""
+    x = col_(c)
+    return F.when(F.abs(x) < LARGE, F.lit(0).cast("long")).otherwise(F.rint((measured(x) - measured(x) % LARGE) / LARGE).cast("long"))
 
-def micro(c: str | Column) -> Column:
-    """The value as an exact decimal with six places."""
-    return col_(c).cast(MICRO)
 
+def joined_units(units_total: Column, large_total: Column) -> Column:
+    """One total in millionths from the totals of :func:`units_long` and :func:`large_long`."""
+    return units_total.cast(TOTAL) + large_total.cast(TOTAL) * F.lit(int(LARGE) * UNITS).cast(DecimalType(16, 0))
 
-def exact_sum(c: str | Column) -> Column:
-    """Exact total in integer millionths."""
-    return F.sum(units(c))
+
+def units(c: str | Column) -> Column:
+    """The whole value in integer millionths, as a decimal that totals cannot overflow."""
+    return F.when(F.abs(col_(c)) < LARGE, units_long(c).cast(TOTAL)).otherwise(joined_units(units_long(c), large_long(c)).cast(TOTAL))
 
 
-def exact_mean(c: str | Column) -> Column:
-    """Mean of the non-null values, null when there are none.
+def exact_mean(c: str | Column, times: str | Column | None = None) -> Column:
+    """Aggregate: mean of the measured values, null when there are none.
 
-    The total is exact in millionths; the mean is one correctly rounded
-    division of that total by ``count * 10^6``.
+    ``times`` may say how often each value counts.
     """
-    return F.try_divide(exact_sum(c).cast("double"), F.count(col_(c)).cast("double") * F.lit(float(UNITS)))
+    x = col_(c)
+    often = (lambda v: v.cast(UNIT)) if times is None else (lambda v: v.cast(UNIT) * col_(times).cast(UNIT))
+    count = F.count(measured(x)) if times is None else F.sum(F.when(measured(x).isNotNull(), col_(times)))
+    n = count.cast("double")
+    left = F.when(F.abs(x) < LARGE, x - units_long(x) / float(UNITS))  # 0 where six decimals say it all
+    fine = F.sum(F.when(left != 0, often(F.rint(left * FINE).cast("long"))))
+    large = F.sum(F.when(F.abs(x) >= LARGE, often(large_long(x))))
+    total = F.sum(often(units_long(x))).cast("double")
+    rest = F.coalesce(large.cast("double") * LARGE, F.lit(0.0)) + F.coalesce(fine.cast("double") / FINE, F.lit(0.0))
+    return F.when(large.isNull() & fine.isNull(), F.try_divide(total, n * float(UNITS)))\
+        .otherwise(F.try_divide(total / float(UNITS) + rest, n))
 
 
 def round_half_even(c: str | Column, places: int = 2) -> Column:

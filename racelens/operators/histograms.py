@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from racelens.functions.exact import UNITS, units_long
+from racelens.functions.exact import LARGE, UNITS, units_long
 
 # Candidate bin widths in millionths: 1, 2 and 5 times each power of ten
 # from 10^-6 to 10^12.
@@ -32,23 +32,26 @@ def round_width_histogram(df: DataFrame, keys: Sequence[str], value: str, target
     """(keys, bin_lo, bin_hi, race_count) over the non-null values; occupied bins only.
 
     The width is chosen per group from its range. Bin edges are computed on the
-    exact decimal values: ``bin_lo = width * floor(value / width)``. ``counts`` may
+    exact decimal values: ``bin_lo = width * floor(value / width)``; in groups with
+    values from 10^9 on, or a range of a few millionths, on doubles. ``counts`` may
     pass a ready :func:`racelens.operators.quantiles.value_counts` table.
     """
     from racelens.operators.quantiles import value_counts
     keys = list(keys)
     vc = counts if counts is not None else value_counts(df, keys, value)
+    x, lo, hi = F.col(value), F.min("vmin"), F.max("vmax")
+    plain = (F.greatest(F.abs(lo), F.abs(hi)) < LARGE) & ((lo == hi) | (hi - lo >= target_bins / UNITS))
+    spans = vc.groupBy(*keys).agg(F.when(plain, units_long(hi) - units_long(lo)).alias("_range"), (hi - lo).alias("_span"))
+    step = F.pow(F.lit(10.0), F.floor(F.log10(F.col("_span") / target_bins)))
+    rough = F.array_min(F.filter(F.array(*[step * m for m in (1.0, 2.0, 5.0, 10.0, 20.0)]), lambda w: w * target_bins >= F.col("_span")))
+    widths = spans.select(*keys, F.when(F.col("_range").isNotNull(), round_width_units("_range", target_bins)).alias("_w"),
+                          F.when(F.col("_range").isNull(), F.when(F.col("_span") > 0, rough).otherwise(1.0)).alias("_rough"))
     u = units_long(value)
-    spans = vc.groupBy(*keys).agg((units_long(F.max("vmax")) - units_long(F.min("vmin"))).alias("_range"))
-    widths = spans.select(*keys, round_width_units("_range", target_bins).alias("_w"))
-    binned = vc.join(widths, keys).withColumn("_lo", u - F.pmod(u, F.col("_w")))
-    agg = binned.groupBy(*keys, "_lo", "_w").agg(F.sum("cnt").alias("race_count"))
-    return agg.select(
-        *keys,
-        (F.col("_lo").cast("double") / F.lit(float(UNITS))).alias("bin_lo"),
-        ((F.col("_lo") + F.col("_w")).cast("double") / F.lit(float(UNITS))).alias("bin_hi"),
-        F.col("race_count").cast("long"),
-    )
+    u = F.when(u / float(UNITS) > x, u - 1).otherwise(u)  # a value just below an edge stays below it
+    start = u - F.pmod(u, F.col("_w"))
+    edge = lambda exact, k: F.when(F.col("_w").isNotNull(), exact.cast("double") / float(UNITS)).otherwise((F.floor(x / F.col("_rough")).cast("double") + k) * F.col("_rough"))
+    binned = vc.join(widths, keys).withColumns({"bin_lo": edge(start, 0), "bin_hi": edge(start + F.col("_w"), 1)})
+    return binned.groupBy(*keys, "bin_lo", "bin_hi").agg(F.sum("cnt").cast("long").alias("race_count"))
 
 
 def equal_bins_span(lo: Column, hi: Column) -> tuple[Column, Column]:

@@ -21,14 +21,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from racelens.functions.exact import LARGE, UNIT, UNITS, exact_mean, measured, units_long
+
 
 def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """(keys, value, cnt, below, m, vmin, vmax): count of each non-null value,
+    """(keys, value, cnt, below, m, vmin, vmax): count of each measured value,
     count of smaller values in the group, the group's total, least and greatest
     value. The result is partitioned by ``keys``, so aggregates per group over it
     need no further shuffle."""
     keys = list(keys)
-    counts = (df.where(F.col(value).isNotNull())
+    counts = (df.where(measured(value).isNotNull())
               .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("cnt")))
     w = Window.partitionBy(*keys).orderBy(value)
     whole = Window.partitionBy(*keys)
@@ -42,24 +44,22 @@ def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 def counted_mean(value: str) -> Column:
     """Aggregate over a value-count table: exact mean of the values."""
-    from racelens.functions.exact import UNITS, units
-    total = F.sum(units(value) * F.col("cnt").cast("decimal(20,0)"))
-    return F.try_divide(total.cast("double"), F.sum("cnt").cast("double") * F.lit(float(UNITS)))
+    return exact_mean(value, times="cnt")
 
 
 def counted_stddev(value: str) -> Column:
-    """Aggregate over a value-count table: sample deviation from exact totals
-    (a double formula when the exact products would exceed 38 digits)."""
-    from racelens.functions.exact import UNIT, UNITS, units
-    u = units(value)
-    c = F.col("cnt").cast(UNIT)
-    n = F.sum("cnt")
-    s1 = F.sum(u * c)
-    s2 = F.sum(u * u * c)
-    numerator = F.try_subtract(F.try_multiply(n.cast(UNIT), s2), F.try_multiply(s1, s1))
-    nd = n.cast("double")
-    fallback = nd * s2.cast("double") - s1.cast("double") * s1.cast("double")
-    var = F.greatest(F.coalesce(numerator.cast("double"), fallback), F.lit(0.0)) / (nd * (nd - 1.0) * float(UNITS) ** 2)
+    """Aggregate over a value-count table: sample deviation from exact totals.
+
+    Where these would exceed 38 digits or millionths can't hold the values, it is computed
+    from the distances to the least value instead.
+    """
+    x, c, n = F.col(value), F.col("cnt").cast(UNIT), F.sum("cnt").cast("double")
+    u = F.when((F.abs(x) < LARGE) & (units_long(x) / float(UNITS) == x), units_long(x).cast(UNIT))
+    s1, s2 = F.sum(u * c), F.try_sum(F.try_multiply(u * u, c))
+    exact = F.when(F.count(u) == F.count(x), F.try_subtract(F.try_multiply(F.sum("cnt").cast(UNIT), s2), F.try_multiply(s1, s1)))
+    away, often = x - F.col("vmin"), F.col("cnt").cast("double")
+    rough = n * F.sum(away * away * often) - F.sum(away * often) * F.sum(away * often)
+    var = F.greatest(F.coalesce(exact.cast("double") / float(UNITS) ** 2, rough), F.lit(0.0)) / (n * (n - 1.0))
     return F.when(n >= 2, F.sqrt(var))
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from racelens.functions.exact import UNIT, UNITS, units
+from racelens.functions.exact import LARGE, TOTAL, UNIT, UNITS, joined_units, large_long, measured, units_long
 
 POSITION_BLOCK = 8192
 # Hours of race time per block of a time-ordered scan.
@@ -168,17 +168,31 @@ def trailing_frames(scanned: DataFrame, keys: Sequence[str], widths: Mapping[int
     return y.withColumns(out).where(~F.col("_halo")).drop("_b2", "_halo")
 
 
-def frame_mean(total_units: Column, count: Column) -> Column:
-    """Mean from an exact total in millionths and a count (null on 0)."""
-    return F.try_divide(total_units.cast("double"), count.cast("double") * F.lit(float(UNITS)))
+def over_trailing_rows(scanned: DataFrame, keys: Sequence[str], width: int, columns: Mapping[str, Column],
+                       block_rows: int = POSITION_BLOCK) -> DataFrame:
+    """Adds aggregates over the last ``width`` rows (fewer at the start), such as deviations
+    that running totals can't give exactly. Each costs ``width`` steps a row, so keep frames short."""
+    keys, size = list(keys), max(block_rows, width)
+    own = F.floor((F.col("ordinal") - 1) / size)
+    halo = (F.col("ordinal") - 1) % size > size - width
+    y = scanned.withColumn("_b2", F.explode(F.when(halo, F.array(own, own + 1)).otherwise(F.array(own))))
+    frame = Window.partitionBy(*keys, "_b2").orderBy("ordinal").rowsBetween(1 - width, Window.currentRow)
+    return y.withColumns({name: x.over(frame) for name, x in columns.items()}).where(own == F.col("_b2")).drop("_b2")
+
+
+def running_sums(c: str) -> dict[str, Column]:
+    """What :func:`blocked_scan` must sum for exact means of ``c``; see :func:`frame_mean`."""
+    return {"u": units_long(c), "l": large_long(c), "c": measured(c).isNotNull().cast("long")}
 
 
-def frame_stddev(total_units: Column, total_squares: Column, count: Column) -> Column:
-    """Sample deviation from exact totals in millionths (null below 2 values)."""
-    n = count.cast(UNIT)
-    numerator = n * total_squares - total_units * total_units
-    denominator = count.cast("double") * (count.cast("double") - F.lit(1.0)) * F.lit(float(UNITS) ** 2)
-    return F.when(count >= 2, F.sqrt(F.greatest(numerator.cast("double"), F.lit(0.0)) / denominator))
+def frame_mean(total_units: Column, count: Column, total_large: Column | None = None) -> Column:
+    """Mean from an exact total in millionths and a count (null on 0), to a millionth.
+
+    ``total_large``: the total of whole multiples of 10^9 that the first total leaves out.
+    """
+    if total_large is not None:
+        total_units = F.when(total_large == 0, total_units.cast(TOTAL)).otherwise(joined_units(total_units, total_large).cast(TOTAL))
+    return F.try_divide(total_units.cast("double"), count.cast("double") * F.lit(float(UNITS)))
 
 
 RACE_ORDER = ["race_num"]
@@ -203,13 +217,15 @@ def exact_stddev(c: str | Column) -> Column:
     """Aggregate: sample deviation of the non-null values from exact totals.
 
     ``n * sum(u^2) - sum(u)^2`` is computed in integers of millionths when it
-    fits in 38 digits; for a group too large for that (hundreds of billions of
-    values) Spark's streaming ``stddev_samp`` is used instead.
+    fits in 38 digits. For a group too large for that (hundreds of billions of
+    values), or one with values that millionths can't hold, Spark's streaming
+    ``stddev_samp`` is used instead; the two agree to about 12 digits.
     """
     col = F.col(c) if isinstance(c, str) else c
-    u = units(col)
-    n = F.count(u)
-    numerator = F.try_subtract(F.try_multiply(n.cast(UNIT), F.sum(u * u)), F.try_multiply(F.sum(u), F.sum(u)))
+    plain = F.when((F.abs(col) < LARGE) & (units_long(col) / float(UNITS) == col), units_long(col).cast(UNIT))
+    u, n = plain, F.count(measured(col))
+    squares, total = F.try_sum(u * u), F.sum(u)
+    numerator = F.when(F.count(u) == n, F.try_subtract(F.try_multiply(n.cast(UNIT), squares), F.try_multiply(total, total)))
     denominator = n.cast("double") * (n.cast("double") - F.lit(1.0)) * F.lit(float(UNITS) ** 2)
-    exact = F.sqrt(F.greatest(numerator.cast("double"), F.lit(0.0)) / denominator)
-    return F.when(n >= 2, F.coalesce(exact, F.stddev_samp(col)))
+    exact = F.when(numerator.isNotNull(), F.sqrt(F.greatest(numerator.cast("double"), F.lit(0.0)) / denominator))
+    return F.when(n >= 2, F.coalesce(exact, F.stddev_samp(measured(col))))

@@ -13,13 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from racelens.functions.exact import exact_mean, pct, round_half_even
+from racelens.functions.exact import exact_mean, measured, pct, round_half_even
 from racelens.operators.histograms import round_width_histogram
 from racelens.operators.quantiles import box_stats, counted_mean, median_of, value_counts
 from racelens.operators.ranking import top_k
-from racelens.functions.exact import units_long
 from racelens.operators.sequence import (
-    exact_stddev, frame_mean, frame_stddev, race_order_scan, time_order_scan, trailing_frame, units,
+    exact_stddev, frame_mean, over_trailing_rows, race_order_scan, running_sums, time_order_scan, trailing_frame,
 )
 from racelens.plans import sqltext as q
 from racelens.sources.history import CLEANED_RACES_CTE
@@ -121,11 +120,11 @@ def rolling_average(races: DataFrame, keys: Sequence[str] = KEYS, window: int =
     """Trailing ``window``-race mean speed in race order; null until the frame holds
     ``window`` races that all have a speed."""
     k = _k(keys)
-    scan = race_order_scan(races.select(*k, "race_num", "wpm"), k,
-                           sums={"u": units_long("wpm"), "c": F.col("wpm").isNotNull().cast("long")})
-    framed = trailing_frame(scan, k, window, ["u", "c"])
+    scan = race_order_scan(races.select(*k, "race_num", "wpm"), k, sums=running_sums("wpm"))
+    framed = trailing_frame(scan, k, window, ["u", "l", "c"])
     full = (F.col("ordinal") >= window) & (F.col("win_c") == window)
-    return framed.select(*k, "race_num", F.when(full, frame_mean(F.col("win_u"), F.lit(window))).alias("rolling_avg_wpm"))
+    mean = frame_mean(F.col("win_u"), F.lit(window), F.col("win_l"))
+    return framed.select(*k, "race_num", F.when(full, mean).alias("rolling_avg_wpm"))
 
 
 ROLLING_AVERAGE_SQL = CLEANED_RACES_CTE + f"""
@@ -246,13 +245,9 @@ def consistency_score(races: DataFrame, keys: Sequence[str] = KEYS, window: int
     """Trailing ``window``-race sample deviation of speed in race order; null until
     the frame holds ``window`` races that all have a speed."""
     k = _k(keys)
-    u = units("wpm")
-    scan = race_order_scan(races.select(*k, "race_num", "wpm"), k,
-                           sums={"u": units_long("wpm"), "u2": u * u, "c": F.col("wpm").isNotNull().cast("long")})
-    framed = trailing_frame(scan, k, window, ["u", "u2", "c"])
-    full = (F.col("ordinal") >= window) & (F.col("win_c") == window)
-    sd = frame_stddev(F.col("win_u"), F.col("win_u2"), F.lit(window).cast("long"))
-    return framed.select(*k, "race_num", F.when(full, sd).alias("rolling_std_wpm"))
+    scan = race_order_scan(races.select(*k, "race_num", measured("wpm").alias("wpm")), k)
+    framed = over_trailing_rows(scan, k, window, {"_known": F.count("wpm"), "_sd": F.stddev_samp("wpm")})
+    return framed.select(*k, "race_num", F.when(F.col("_known") == window, F.col("_sd")).alias("rolling_std_wpm"))
 
 
 CONSISTENCY_SCORE_SQL = CLEANED_RACES_CTE + f"""
@@ -289,8 +284,8 @@ def cumulative_accuracy(races: DataFrame, keys: Sequence[str] = KEYS) -> DataFra
     """Mean accuracy of every race so far, in race order."""
     k = _k(keys)
     scan = race_order_scan(races.select(*k, "race_num", "accuracy"), k,
-                           sums={"u": units_long("accuracy"), "c": F.col("accuracy").isNotNull().cast("long")})
-    return scan.select(*k, "race_num", frame_mean(F.col("cum_u"), F.col("cum_c")).alias("cumulative_accuracy"))
+                           sums=running_sums("accuracy"))
+    return scan.select(*k, "race_num", frame_mean(F.col("cum_u"), F.col("cum_c"), F.col("cum_l")).alias("cumulative_accuracy"))
 
 
 CUMULATIVE_ACCURACY_SQL = CLEANED_RACES_CTE + f"""
@@ -379,10 +374,10 @@ def text_learning_curves_with_time(races: DataFrame, keys: Sequence[str] = KEYS,
     k = _k(keys)
     tk = [*k, "text_id"]
     rows = races.where(F.col("text_id").isNotNull()).select(*tk, "race_num", "datetime_utc", "wpm")
-    scan = time_order_scan(rows, tk, sums={"u": units_long("wpm"), "c": F.col("wpm").isNotNull().cast("long")})
-    framed = trailing_frame(scan, tk, window, ["u", "c"])
+    scan = time_order_scan(rows, tk, sums=running_sums("wpm"))
+    framed = trailing_frame(scan, tk, window, ["u", "l", "c"])
     return framed.select(*tk, "race_num", F.col("ordinal").alias("attempt_no"),
-                         frame_mean(F.col("win_u"), F.col("win_c")).alias("rolling_wpm"), "datetime_utc")
+                         frame_mean(F.col("win_u"), F.col("win_c"), F.col("win_l")).alias("rolling_wpm"), "datetime_utc")
 
 
 def frequent_texts_improvement(races: DataFrame, keys: Sequence[str] = KEYS, k_texts: int = 5,

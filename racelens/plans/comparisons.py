@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from racelens.functions.exact import exact_mean, units_long
+from racelens.functions.exact import exact_mean, units
 from racelens.operators.sequence import blocked_scan, frame_mean, race_order_scan, time_block
 from racelens.plans import sqltext as q
 from racelens.plans.charts import REPORT_NAMES
@@ -135,8 +135,8 @@ def late_data_impact(requests: DataFrame, history: DataFrame) -> DataFrame:
     for c in CORRECTED:
         differs = differs | ~F.col(f"v.{c}").eqNullSafe(F.col(f"final.{c}"))
     changes = versions.select("player_id", F.explode(F.concat(
-        _changes(latest("since", "v.datetime_utc"), F.col("until"), known=one, known_units=units_long(speed), known_speeds=has_speed),
-        _changes(F.when(F.col("is_final"), F.col("v.datetime_utc")), never, actual=one, actual_units=units_long(speed), actual_speeds=has_speed),
+        _changes(latest("since", "v.datetime_utc"), F.col("until"), known=one, known_units=units(speed), known_speeds=has_speed),
+        _changes(F.when(F.col("is_final"), F.col("v.datetime_utc")), never, actual=one, actual_units=units(speed), actual_speeds=has_speed),
         _changes(F.when(differs, F.greatest(latest("since", "v.datetime_utc"), F.col("final.datetime_utc"))), F.col("until"), corrected=one),
     )).alias("change")).select("player_id", "change.*")
     names = changes.columns[2:]

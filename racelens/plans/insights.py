@@ -17,12 +17,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from racelens.functions.calendar import week_start
-from racelens.functions.exact import exact_mean, pct, units_long
+from racelens.functions.exact import exact_mean, measured, pct, units
 from racelens.operators.histograms import equal_width_counts
 from racelens.operators.quantiles import counted_mean, counted_stddev, nearest_rank_columns, value_counts
 from racelens.operators.ranking import top_k
 from racelens.operators.sequence import (
-    exact_stddev, frame_mean, frame_stddev, race_order_scan, trailing_frames, units,
+    exact_stddev, frame_mean, race_order_scan, running_sums, trailing_frames,
 )
 from racelens.plans.charts import text_means
 from racelens.plans.history import session_rows, win_streaks
@@ -162,21 +162,19 @@ def rolling_form_insights(races: DataFrame, keys: Sequence[str] = KEYS, window:
     """Latest ``window``-race mean and deviation of speed against the career mean,
     the highest and lowest rolling mean, and where the peak first occurs."""
     k = _k(keys)
-    u = units("wpm")
-    c = F.col("wpm").isNotNull().cast("long")
-    scan = race_order_scan(races.select(*k, "race_num", "wpm"), k, sums={"u": units_long("wpm"), "u2": u * u, "c": c})
-    framed = trailing_frames(scan, k, {window: ["u", "u2", "c"]})
+    scan = race_order_scan(races.select(*k, "race_num", "wpm"), k, sums=running_sums("wpm"))
+    framed = trailing_frames(scan, k, {window: ["u", "l", "c"]})
     full = (F.col("ordinal") >= window) & (F.col(f"win{window}_c") == window)
-    roll = F.when(full, frame_mean(F.col(f"win{window}_u"), F.lit(window)))
-    sd = F.when(full, frame_stddev(F.col(f"win{window}_u"), F.col(f"win{window}_u2"), F.lit(window).cast("long")))
-    rows = framed.withColumns({"_roll": roll, "_sd": sd,
+    roll = F.when(full, frame_mean(F.col(f"win{window}_u"), F.lit(window), F.col(f"win{window}_l")))
+    rows = framed.withColumns({"_roll": roll, "_last": F.col("ordinal") > F.col("seq_len") - window,
                                "_recent": F.col("ordinal") > F.col("seq_len") - recent})
     t = rows.groupBy(*k).agg(
         F.count(F.lit(1)).alias("n"),
         exact_mean("wpm").alias("career_wpm"),
         exact_mean(F.when(F.col("_recent"), F.col("wpm"))).alias("recent_wpm"),
         F.max_by("_roll", "ordinal").alias("latest_rolling_wpm"),
-        F.max_by("_sd", "ordinal").alias("latest_rolling_std"),
+        F.when(F.count(F.when(F.col("_last"), measured("wpm"))) == window, exact_stddev(F.when(F.col("_last"), F.col("wpm"))))
+        .alias("latest_rolling_std"),
         F.max("_roll").alias("max_rolling_wpm"), F.min("_roll").alias("min_rolling_wpm"),
         arg_best("race_num", "_roll", True).alias("peak_race_num"))
     ok = F.col("n") >= window

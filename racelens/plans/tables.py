@@ -39,7 +39,7 @@ def races(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_race_history_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the cleaned race table, partitioned by player, and returns it read back."""
-    cleaned = races(spark, tables_dir)
+    cleaned = clean_race_history(read_race_history(spark, history_path(tables_dir)), as_delivered=True)
     path = f"{checkpoint_dir(spark).rstrip('/')}/races-{uuid.uuid4().hex}"
     write_race_table(cleaned, path)
     return read_race_table(spark, path).select(*cleaned.columns)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racelens.functions.calendar import with_calendar
+from racelens.functions.exact import measured
 
 PLAYER = "player_id"
 RACE_COLUMNS = ["race_num", "wpm", "accuracy", "rank", "num_racers", "text_id", "datetime_utc"]
@@ -31,10 +32,11 @@ def read_race_history(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*HISTORY_COLUMNS)
 
 
-def clean_race_history(history: DataFrame) -> DataFrame:
+def clean_race_history(history: DataFrame, as_delivered: bool = False) -> DataFrame:
     """One valid row per player and race number, with calendar and win columns.
 
-    ``deliveries`` counts the delivered rows of each race.
+    ``deliveries`` counts the delivered rows of each race. A speed or accuracy that no
+    analysis can use (NaN, infinite, or 10^24 and more) is null unless ``as_delivered``.
     """
     pick = F.max(F.struct(
         F.col("ingested_at"), F.col("wpm"), F.col("accuracy"), F.col("rank"),
@@ -47,6 +49,8 @@ def clean_race_history(history: DataFrame) -> DataFrame:
         "latest.num_racers", "latest.text_id", "latest.datetime_utc", "latest.ingested_at",
         "deliveries",
     )
+    if not as_delivered:
+        flat = flat.withColumns({c: measured(c) for c in ("wpm", "accuracy")})
     return with_calendar(flat).select(*CLEAN_COLUMNS)
 
 

@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from racelens.functions.exact import pct
-from racelens.operators.sequence import frame_mean, units
+from racelens.functions.exact import pct, units
+from racelens.operators.sequence import frame_mean
 from racelens.plans.history import sessions
 from racelens.sources.history import HISTORY_COLUMNS, RACE_BLOCK, clean_race_history
 from racelens.streaming.store import commit_batch, read_committed, write_batch

@@ -5,9 +5,8 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from racelens.operators.sequence import (
-    blocked_scan, frame_mean, frame_stddev, trailing_frame, trailing_frames, units,
-)
+from racelens.functions.exact import units
+from racelens.operators.sequence import blocked_scan, frame_mean, over_trailing_rows, trailing_frame, trailing_frames
 
 
 def _rows(seed=7):
@@ -51,12 +50,12 @@ def test_ordinal_totals_and_previous_match_windows(spark):
 def test_trailing_frames_match_row_frames(spark):
     df = _df(spark)
     scan = blocked_scan(df, ["player_id"], ["race_num"], F.floor(F.col("race_num") / 5),
-                        sums={"u": units("wpm"), "u2": units("wpm") * units("wpm"),
-                              "c": F.col("wpm").isNotNull().cast("long")})
-    framed = trailing_frame(scan, ["player_id"], 7, ["u", "u2", "c"], block_rows=8)
+                        sums={"u": units("wpm"), "c": F.col("wpm").isNotNull().cast("long")})
+    framed = trailing_frame(scan, ["player_id"], 7, ["u", "c"], block_rows=8)
+    framed = over_trailing_rows(framed, ["player_id"], 7, {"sd": F.stddev_samp("wpm")}, block_rows=8)
     got = framed.select("player_id", "race_num", "ordinal",
                         frame_mean(F.col("win_u"), F.col("win_c")).alias("mean"),
-                        frame_stddev(F.col("win_u"), F.col("win_u2"), F.col("win_c")).alias("sd"),
+                        "sd",
                         F.col("win_c").alias("cnt"))
     w = Window.partitionBy("player_id").orderBy("race_num").rowsBetween(-6, 0)
     ref = df.select("player_id", "race_num", F.avg("wpm").over(w).alias("mean"),
