@@ -9,7 +9,6 @@ report reads it back with only the columns it needs.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
 
@@ -18,9 +17,11 @@ from pyspark.sql import functions as F
 
 from racelens.plans import charts
 from racelens.plans.insights import INSIGHTS_BY_REPORT
-from racelens.sources.history import read_race_table, write_race_table
+from racelens.sources.stored import StoredTables
 
 KEYS = ("player_id",)
+# Report tables are small beside the race table.
+REPORT_BUCKETS = 8
 
 # Chart dataset of each route.
 CHART_BY_REPORT: dict[str, Callable[..., DataFrame]] = {
@@ -75,25 +76,15 @@ def dashboard_report_rows(reports: dict[str, DataFrame], keys: Sequence[str] = K
 
 
 def run_dashboard_batch(spark: SparkSession, races: DataFrame, out_dir: str, keys: Sequence[str] = KEYS,
-                        reports: Sequence[str] | None = None) -> dict[str, str]:
+                        reports: Sequence[str] | None = None) -> dict[str, DataFrame]:
     """Writes the cleaned input once, then every chart and insight table beside it.
 
-    Returns the written table paths by name. Each table is overwritten as a
-    whole, so a rerun after a failure gives the same result.
+    ``out_dir`` holds stored tables (:mod:`racelens.sources.stored`); readers see the last run's
+    report until a new one is complete. Returns the written reports by name.
     """
-    base = out_dir.rstrip("/")
-    shared_path = f"{base}/races"
-    write_race_table(races, shared_path)
-    shared = read_race_table(spark, shared_path)
-    written = {"races": shared_path}
-    for name, plan in report_plans(shared, keys, reports).items():
-        path = f"{base}/{name}"
-        plan.write.mode("overwrite").parquet(path)
-        written[name] = path
-    return written
-
-
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder under the session's checkpoint folder."""
-    from racelens.session import checkpoint_dir
-    return f"{checkpoint_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    tables = StoredTables(spark, out_dir, REPORT_BUCKETS)
+    tables.commit(replaced={"races": (races, None)})
+    plans = report_plans(tables.read("races"), keys, reports)
+    for name, plan in plans.items():
+        tables.commit(replaced={name: (plan, None)})
+    return {name: tables.read(name) for name in plans}

@@ -79,7 +79,7 @@ def session_rows(races: DataFrame, keys: Sequence[str] = KEYS,
     fresh = F.when(gap.isNull() | (gap > break_seconds), F.lit(1)).otherwise(F.lit(0)).cast("long")
     marked = first.withColumns({"gap_seconds": gap, "_new": fresh}).drop("ordinal", "prev_datetime_utc")
     second = time_order_scan_on_block(marked, k, {"s": F.col("_new")})
-    return second.withColumnRenamed("cum_s", "session_no").drop("_new", "ordinal", "_blk")
+    return second.withColumn("session_no", F.col("cum_s").cast("long")).drop("cum_s", "_new", "ordinal", "_blk")
 
 
 def time_order_scan_on_block(df: DataFrame, keys: Sequence[str], sums) -> DataFrame:

@@ -7,17 +7,16 @@ returns a DataFrame. Most are lazy; those that write a table say so.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from racelens.plans import charts, comparisons, history
+from racelens.plans import charts, comparisons, effects, history, uploads
 from racelens.plans import exports as _exports
 from racelens.plans import requests as _requests
 from racelens.plans import insights as _insights
 from racelens.sources import exports as _export_source
-from racelens.session import checkpoint_dir, stored
-from racelens.sources.history import clean_race_history, read_race_history, read_race_table, write_race_table
+from racelens.session import stored, table_folder
+from racelens.sources.history import clean_race_history, read_race_history
+from racelens.sources.stored import StoredTables
 
 
 def history_path(tables_dir: str) -> str:
@@ -32,22 +31,30 @@ def requests_path(tables_dir: str) -> str:
     return f"{tables_dir.rstrip('/')}/report_requests.parquet"
 
 
+def _replaced(spark: SparkSession, folder: str, name: str, rows: DataFrame) -> DataFrame:
+    """Keeps ``rows`` as a whole stored table and returns it read back."""
+    kept = StoredTables(spark, table_folder(spark, folder))
+    kept.commit(replaced={name: (rows, None)})
+    return kept.read(name)
+
+
 def races(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cleaned race table of a folder."""
     return clean_race_history(read_race_history(spark, history_path(tables_dir)))
 
 
 def clean_race_history_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Writes the cleaned race table, partitioned by player, and returns it read back."""
+    """Writes the cleaned race table, partitioned by player, and returns it read back.
+
+    Other jobs find it as ``races`` in the stored tables called ``history``.
+    """
     cleaned = clean_race_history(read_race_history(spark, history_path(tables_dir)), as_delivered=True)
-    path = f"{checkpoint_dir(spark).rstrip('/')}/races-{uuid.uuid4().hex}"
-    write_race_table(cleaned, path)
-    return read_race_table(spark, path).select(*cleaned.columns)
+    return _replaced(spark, "history", "races", cleaned)
 
 
 def player_form_report(spark, tables_dir):
-    """Writes the digest that the dashboard header reads."""
-    return stored(history.player_form_report(races(spark, tables_dir)), "player-form")
+    """Writes the digest that the dashboard header reads: ``player_form`` in the stored tables called ``history``."""
+    return _replaced(spark, "history", "player_form", history.player_form_report(races(spark, tables_dir)))
 
 
 def career_stats(spark, tables_dir):
@@ -270,22 +277,28 @@ def _exports_table(spark, tables_dir):
     return _export_source.read_race_exports(spark, exports_path(tables_dir))
 
 
-def _parsed_exports(spark, tables_dir):
-    """All exports with their verdicts, and the quarantine table of the rejected ones."""
-    parsed = stored(_export_source.parse_exports(_exports_table(spark, tables_dir)), "parsed-exports")
-    return parsed, stored(_export_source.quarantined(parsed), "quarantine")
+def _applied_uploads(spark, tables_dir) -> StoredTables:
+    """The stored tables called ``uploads``, after all exports that they lacked were applied."""
+    kept = StoredTables(spark, table_folder(spark, "uploads"))
+    uploads.apply_all_exports(kept, _exports_table(spark, tables_dir), races(spark, tables_dir))
+    return kept
 
 
 def validate_race_exports(spark, tables_dir):
-    """Verdicts on all exports; the rejected ones are written to a quarantine table."""
-    parsed, _ = _parsed_exports(spark, tables_dir)
-    return parsed.select("export_id", "player_id", "status", "reason", "data_lines")
+    """Verdicts on all exports; the rejected ones are added to the ``quarantine`` table."""
+    return _applied_uploads(spark, tables_dir).read("uploads").select("export_id", "player_id", "status", "reason", "data_lines")
 
 
 def load_race_exports(spark, tables_dir):
-    """Writes the races of accepted exports as a table, and rejected exports to quarantine."""
-    parsed, _ = _parsed_exports(spark, tables_dir)
-    return stored(_export_source.loaded_rows(parsed), "loaded-races")
+    """Adds the races of accepted exports to the ``loaded`` table, and rejected exports to ``quarantine``."""
+    return _applied_uploads(spark, tables_dir).read("loaded").select(*_export_source.LOADED_COLUMNS)
+
+
+def apply_uploads(spark, tables_dir):
+    """Applies all exports to the stored history and career summaries, and reports what each one changed."""
+    kept = _applied_uploads(spark, tables_dir)
+    accepted = kept.read("uploads").where("status = 'accepted'").select("export_id", "player_id", "uploaded_at")
+    return uploads.upload_changes(races(spark, tables_dir), kept.read("loaded").drop("player_id", "uploaded_at"), accepted)
 
 
 def export_career_stats(spark, tables_dir):
@@ -294,9 +307,8 @@ def export_career_stats(spark, tables_dir):
 
 
 def merge_exports_into_history(spark, tables_dir):
-    ex = _exports_table(spark, tables_dir)
-    merged = _exports.merge_exports_into_history(races(spark, tables_dir), _export_source.load_race_exports(ex), ex)
-    return stored(merged, "merged-races")
+    """Merges all exports into the stored race history, the ``history`` table."""
+    return _applied_uploads(spark, tables_dir).read("history").select(*_exports.MERGED_COLUMNS)
 
 
 def report_request_outcomes(spark, tables_dir):
@@ -322,16 +334,23 @@ def race_speed_forecast(spark, tables_dir):
     return comparisons.race_speed_forecast(races(spark, tables_dir))
 
 
+def text_difficulty(spark, tables_dir):
+    return effects.text_difficulty(races(spark, tables_dir))
+
+
+def typical_progress(spark, tables_dir):
+    return effects.typical_progress(races(spark, tables_dir))
+
+
 def insight_sentences(spark, tables_dir):
     from racelens.plans.sentences import insight_sentences as render
     return render(races(spark, tables_dir))
 
 
 def dashboard_report_batch(spark, tables_dir):
-    """Writes the race table and every chart and insight table; returns the reports' rows, read back."""
-    from racelens.plans.batch import dashboard_report_rows, run_dashboard_batch, scratch_folder
-    written = run_dashboard_batch(spark, races(spark, tables_dir), scratch_folder(spark, "dashboard"))
-    return dashboard_report_rows({name: spark.read.parquet(path) for name, path in written.items() if name != "races"})
+    """Writes every chart and insight table to the stored tables called ``dashboard``; returns their rows, read back."""
+    from racelens.plans.batch import dashboard_report_rows, run_dashboard_batch
+    return dashboard_report_rows(run_dashboard_batch(spark, races(spark, tables_dir), table_folder(spark, "dashboard")))
 
 
 def serve_report_requests(spark, tables_dir):

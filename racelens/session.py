@@ -81,3 +81,14 @@ def stored(df, name: str):
     path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+#: Names the folder where jobs keep their tables for other jobs and for the next run.
+TABLES_SETTING = "spark.racelens.tables.dir"
+
+
+def table_folder(spark: SparkSession, name: str) -> str:
+    """Where a job keeps the tables called ``name``: below the folder that
+    :data:`TABLES_SETTING` names, or in a new folder of the shared storage without it."""
+    kept = spark.conf.get(TABLES_SETTING, None)
+    return f"{kept.rstrip('/')}/{name}" if kept else f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"

@@ -26,9 +26,9 @@ def read_export_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
-def write_report(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite",
+def write_report(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "error",
                  partition_by: list[str] | None = None) -> None:
-    """Writes a report table as Parquet or JSON lines; reruns overwrite it whole."""
+    """Writes a report table as Parquet or JSON lines to a new folder, unless ``mode`` says otherwise."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -59,7 +59,7 @@ def cleaned_races(spark: SparkSession, history_path: str) -> DataFrame:
     return clean_race_history(read_race_history(spark, history_path))
 
 
-def write_race_table(races: DataFrame, path: str, buckets: int = 64, mode: str = "overwrite") -> None:
+def write_race_table(races: DataFrame, path: str, buckets: int = 64, mode: str = "error") -> None:
     """Writes a race table partitioned by player.
 
     Players are hashed into ``buckets`` folders, so a lookup of one player reads

@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from racelens.plans.exports import MERGED_COLUMNS
+from racelens.plans.uploads import apply_exports
 from racelens.sources.exports import loaded_rows, parse_exports, quarantined
+from racelens.sources.stored import StoredTables
 
 EXPORT_SCHEMA = "export_id bigint, player_id bigint, uploaded_at timestamp, file_name string, csv_text string"
 BUCKETS = 64
@@ -48,37 +51,20 @@ def read_ingested(spark: SparkSession, races_out: str) -> DataFrame:
     return spark.read.parquet(races_out).select(*LOADED_COLUMNS)
 
 
-def start_export_merge(stream: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Stores the race rows of each batch of accepted uploads as merge candidates.
+def start_export_merge(stream: DataFrame, races: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Applies uploads as they arrive to the stored tables below ``root``, which start from ``races``.
 
-    Each batch writes its candidates (with upload time and export id) under its
-    batch id and then a commit marker, so a replay after a stop rewrites the same
-    rows. The merged table (:func:`read_merged_history`) takes, for every race, the
-    newest upload's row, which does not depend on how uploads were batched.
+    A batch that was committed before a stop is not applied again; see :mod:`racelens.plans.uploads`.
     """
-    from racelens.streaming.store import commit_batch, write_batch
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_exports(batch)
-        rows = loaded_rows(parsed).join(batch.select("export_id", "uploaded_at"), "export_id")
-        write_batch(rows.withColumn("player_bucket", F.pmod(F.xxhash64("player_id"), F.lit(BUCKETS)).cast("int")),
-                    root, "candidates", batch_id, ["player_bucket"])
-        commit_batch(batch.sparkSession, root, batch_id)
+        tables = StoredTables(batch.sparkSession, root)
+        if tables.done is None or tables.done < batch_id:
+            apply_exports(tables, batch, races, done=batch_id)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).queryName("export_merge")
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def read_merged_history(spark: SparkSession, root: str, races: DataFrame) -> DataFrame:
-    """The cleaned history with every committed upload merged in (newest upload wins)."""
-    from racelens.plans.exports import merge_exports_into_history
-    from racelens.sources.exports import LOADED_COLUMNS
-    from racelens.streaming.store import read_committed
-    cand = read_committed(spark, root, "candidates")
-    if cand is None:
-        return merge_exports_into_history(races, races.limit(0).select(
-            F.lit(None).cast("long").alias("export_id"), "player_id", F.lit(None).cast("long").alias("line_no"),
-            "race_num", "wpm", "accuracy", "rank", "num_racers", "text_id", "datetime_utc"),
-            spark.createDataFrame([], "export_id long, uploaded_at timestamp"))
-    uploads = cand.select("export_id", "uploaded_at").distinct()
-    return merge_exports_into_history(races, cand.select(*LOADED_COLUMNS), uploads)
+def read_merged_history(spark: SparkSession, root: str) -> DataFrame:
+    """The race history with every committed upload in it (the newest upload wins)."""
+    return StoredTables(spark, root).read("history").select(*MERGED_COLUMNS)

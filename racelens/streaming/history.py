@@ -1,37 +1,37 @@
 """Reports kept current while race-history rows stream in.
 
 Rows may arrive late by any amount, and a later delivery of a race replaces the
-earlier one (the cleaning rule of :mod:`racelens.sources.history`). Every batch
-stores its deliveries, partitioned by player bucket and race-number block, so
-the earlier deliveries of the races in a batch are found by partition pruning.
-
-Monthly speed and the career summary are kept as signed deltas: for each race in
-the batch, the contribution of its previous winning row is subtracted and that
-of its new winning row added. Summing the deltas of all batches gives exactly
-the aggregates of the cleaned table, whatever the batch boundaries. Exact
-integer totals make the sums order-free. Best speed and first and last race
-time are kept as signed counts per value, so a correction can lower them.
-
-Practice sessions can merge across a late race, so a batch recomputes the
-sessions of the players it touches from their stored deliveries.
+earlier one (the cleaning rule of :mod:`racelens.sources.history`). The rows lie
+in buckets of players (:mod:`racelens.sources.stored`), so a batch reads only the
+buckets of its own players, and its results and its progress appear in one commit.
+
+Monthly speed changes by what the races of the batch add, less what their earlier
+deliveries had added. Exact integer totals make this independent of how rows were
+batched. The career summary, where a correction can lower a best speed, is computed
+anew for the players in the batch. A new, moved or corrected race can extend, join or
+split only the practice sessions around it, so only these are built anew.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from racelens.functions.exact import pct, units
-from racelens.operators.sequence import frame_mean
-from racelens.plans.history import sessions
-from racelens.sources.history import HISTORY_COLUMNS, RACE_BLOCK, clean_race_history
-from racelens.streaming.store import commit_batch, read_committed, write_batch
+from racelens.functions.exact import TOTAL, units
+from racelens.operators.sequence import blocked_scan, frame_mean, time_block
+from racelens.plans.charts import career_stats
+from racelens.plans.history import SESSION_BREAK_SECONDS, sessions
+from racelens.session import stored
+from racelens.sources.history import HISTORY_COLUMNS, clean_race_history
+from racelens.sources.stored import StoredTables
 
 HISTORY_SCHEMA = ("player_id bigint, race_num bigint, wpm double, accuracy double, rank bigint, "
                   "num_racers bigint, text_id bigint, datetime_utc timestamp_ntz, ingested_at timestamp")
-BUCKETS = 64
-DELIVERIES = "deliveries"
+RACES, MONTHS, CAREERS, SESSIONS = "races", "months", "careers", "sessions"
+RACE_KEY = ["player_id", "race_num"]
+#: Sessions are numbered in blocks of about a month.
+SESSION_BLOCK_HOURS = 720
 
 
 def history_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -42,142 +42,132 @@ def history_stream(spark: SparkSession, source: str, files_per_batch: int | None
     return reader.parquet(source)
 
 
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64(F.col("player_id")), F.lit(BUCKETS)).cast("int")
+def _handler(root: str, update, by_time: bool = False):
+    """Keeps the current row of every race below ``root``, and what ``update`` derives from it.
 
-
-def _placed(df: DataFrame) -> DataFrame:
-    return df.withColumns({
-        "player_bucket": _bucket(),
-        "race_block": F.floor(F.col("race_num") / RACE_BLOCK).cast("long"),
-    })
-
-
-def _store_deliveries(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
-    rows = _placed(batch.select(*HISTORY_COLUMNS))
-    write_batch(rows, root, DELIVERIES, batch_id, ["player_bucket", "race_block"])
-    return rows
-
-
-def _old_and_new(spark: SparkSession, rows: DataFrame, root: str, batch_id: int):
-    """(previous winning rows, new winning rows) of the races in this batch."""
-    keys = rows.select("player_bucket", "race_block", "player_id", "race_num").distinct()
-    before = read_committed(spark, root, DELIVERIES, before=batch_id)
-    if before is None:
-        prior = rows.limit(0).select(*HISTORY_COLUMNS)
-    else:
-        prior = before.join(keys, ["player_bucket", "race_block", "player_id", "race_num"], "left_semi")\
-            .select(*HISTORY_COLUMNS)
-    old = clean_race_history(prior)
-    new = clean_race_history(prior.unionByName(rows.select(*HISTORY_COLUMNS)))
-    return old, new
+    ``update(tables, before, rows, touched)`` gets the stored rows of the touched buckets and the new
+    ones, and returns the tables to replace in these buckets. A replayed batch changes nothing.
+    With ``by_time``, all stored rows of a race have the same race time, so that ``update`` may
+    read a stretch of time and still find the latest row of each race in it.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        tables = StoredTables(batch.sparkSession, root)
+        if tables.done is not None and tables.done >= batch_id:
+            return
+        rows = stored(clean_race_history(batch, as_delivered=True).select(*HISTORY_COLUMNS), "batch")
+        touched = tables.touched(rows)
+        before = tables.read(RACES, touched)
+        before = rows.where("false") if before is None else before
+        derived = {name: (table, touched) for name, table in update(tables, before, rows, touched).items()}
+        # New rows lie beside the ones they correct until a bucket has many pieces.
+        crowded = set(tables.crowded(RACES, touched))
+        if by_time:
+            moved = before.alias("old").join(rows.alias("new"), RACE_KEY).where("old.datetime_utc <> new.datetime_utc")
+            crowded.update(tables.touched(moved.select("player_id")))
+        is_crowded = tables.bucket().isin(crowded)
+        if crowded:
+            whole = tables.read(RACES, crowded).unionByName(rows.where(is_crowded))
+            derived[RACES] = clean_race_history(whole, as_delivered=True).select(*HISTORY_COLUMNS), crowded
+        tables.commit(added={RACES: rows.where(~is_crowded)}, replaced=derived, done=batch_id)
+    return handle
 
 
-def _signed(old: DataFrame, new: DataFrame) -> DataFrame:
-    return old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
+def _start(stream: DataFrame, handler, checkpoint: str, trigger: dict | None, name: str) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).queryName(name)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def _monthly_deltas(both: DataFrame) -> DataFrame:
-    s = F.col("sign")
-    return both.groupBy("player_id", "year_month").agg(
-        F.sum(s).cast("long").alias("d_races"),
-        F.sum(F.coalesce(units("wpm"), F.lit(0)) * s).alias("d_wpm_units"),
-        F.sum(F.when(F.col("wpm").isNotNull(), s).otherwise(0)).cast("long").alias("d_wpm_n"))
+def _kept(tables: StoredTables, name: str, touched: list[int], new: DataFrame, players: DataFrame) -> DataFrame:
+    """``new`` rows of ``players`` beside the stored rows of the other players in the touched buckets."""
+    old = tables.read(name, touched)
+    return new if old is None else new.unionByName(old.join(players, "player_id", "left_anti"))
 
 
-def _career_deltas(both: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _monthly(tables: StoredTables, before: DataFrame, rows: DataFrame, touched: list[int]) -> dict[str, DataFrame]:
+    prior = before.join(rows.select(RACE_KEY), RACE_KEY, "left_semi")
+    signed = clean_race_history(prior).withColumn("sign", F.lit(-1)).unionByName(
+        clean_race_history(prior.unionByName(rows)).withColumn("sign", F.lit(1)))
     s = F.col("sign")
-    sums = both.groupBy("player_id").agg(
-        F.sum(s).cast("long").alias("d_races"),
-        F.sum(F.coalesce(units("wpm"), F.lit(0)) * s).alias("d_wpm_units"),
-        F.sum(F.when(F.col("wpm").isNotNull(), s).otherwise(0)).cast("long").alias("d_wpm_n"),
-        F.sum(F.when(F.col("rank") == 1, s).otherwise(0)).cast("long").alias("d_wins"),
-        F.sum(F.coalesce(units("accuracy"), F.lit(0)) * s).alias("d_acc_units"),
-        F.sum(F.when(F.col("accuracy").isNotNull(), s).otherwise(0)).cast("long").alias("d_acc_n"))
-    speeds = both.where(F.col("wpm").isNotNull()).groupBy("player_id", "wpm").agg(F.sum(s).cast("long").alias("d"))
-    times = both.groupBy("player_id", "datetime_utc").agg(F.sum(s).cast("long").alias("d"))
-    return sums, speeds, times
-
-
-def _start(stream: DataFrame, handler, checkpoint: str, trigger: dict | None, name: str) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).queryName(name)
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+    months = signed.groupBy("player_id", "year_month").agg(
+        F.sum(s).cast("long").alias("races"),
+        F.sum(F.coalesce(units("wpm"), F.lit(0)) * s).cast(TOTAL).alias("wpm_units"),
+        F.sum(F.when(F.col("wpm").isNotNull(), s).otherwise(0)).cast("long").alias("speeds"))
+    old = tables.read(MONTHS, touched)
+    if old is not None:
+        months = old.unionByName(months).groupBy("player_id", "year_month").agg(
+            F.sum("races").alias("races"), F.sum("wpm_units").cast(TOTAL).alias("wpm_units"), F.sum("speeds").alias("speeds"))
+    return {MONTHS: months.where("races > 0")}
 
 
 def start_monthly_speed(stream: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keeps per-player monthly race counts and mean speed under ``root``."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = _store_deliveries(batch, root, batch_id)
-        old, new = _old_and_new(spark, rows, root, batch_id)
-        write_batch(_monthly_deltas(_signed(old, new)), root, "monthly_deltas", batch_id)
-        commit_batch(spark, root, batch_id)
-    return _start(stream, handle, checkpoint, trigger, "monthly_speed")
+    return _start(stream, _handler(root, _monthly), checkpoint, trigger, "monthly_speed")
 
 
 def read_monthly_speed(spark: SparkSession, root: str) -> DataFrame:
     """The monthly table after every committed batch."""
-    d = read_committed(spark, root, "monthly_deltas")
-    t = d.groupBy("player_id", "year_month").agg(
-        F.sum("d_races").alias("races"), F.sum("d_wpm_units").alias("u"), F.sum("d_wpm_n").alias("n"))
-    return t.where(F.col("races") > 0).select(
-        "player_id", "year_month", F.col("races").cast("long").alias("races"),
-        frame_mean(F.col("u"), F.col("n")).alias("avg_wpm"))
+    return StoredTables(spark, root).read(MONTHS).select(
+        "player_id", "year_month", "races", frame_mean(F.col("wpm_units"), F.col("speeds")).alias("avg_wpm"))
+
+
+def _by_player(name: str, report):
+    """Computes ``report`` anew for the players of a batch, from their rows in the touched buckets."""
+    def update(tables: StoredTables, before: DataFrame, rows: DataFrame, touched: list[int]) -> dict[str, DataFrame]:
+        players = rows.select("player_id").distinct()
+        own = clean_race_history(before.join(players, "player_id", "left_semi").unionByName(rows))
+        return {name: _kept(tables, name, touched, report(own), players)}
+    return update
 
 
 def start_career_stats(stream: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keeps every player's career summary under ``root``."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = _store_deliveries(batch, root, batch_id)
-        old, new = _old_and_new(spark, rows, root, batch_id)
-        sums, speeds, times = _career_deltas(_signed(old, new))
-        write_batch(sums, root, "career_deltas", batch_id)
-        write_batch(speeds, root, "speed_counts", batch_id)
-        write_batch(times, root, "time_counts", batch_id)
-        commit_batch(spark, root, batch_id)
-    return _start(stream, handle, checkpoint, trigger, "career_stats")
+    return _start(stream, _handler(root, _by_player(CAREERS, career_stats)), checkpoint, trigger, "career_stats")
 
 
 def read_career_stats(spark: SparkSession, root: str) -> DataFrame:
     """The career summary after every committed batch."""
-    sums = read_committed(spark, root, "career_deltas").groupBy("player_id").agg(
-        *[F.sum(c).alias(c[2:]) for c in ["d_races", "d_wpm_units", "d_wpm_n", "d_wins", "d_acc_units", "d_acc_n"]])
-    best = read_committed(spark, root, "speed_counts").groupBy("player_id", "wpm").agg(F.sum("d").alias("c"))\
-        .where(F.col("c") > 0).groupBy("player_id").agg(F.max("wpm").alias("best_wpm"))
-    span = read_committed(spark, root, "time_counts").groupBy("player_id", "datetime_utc").agg(F.sum("d").alias("c"))\
-        .where(F.col("c") > 0).groupBy("player_id").agg(
-            F.min("datetime_utc").alias("first_race_at"), F.max("datetime_utc").alias("last_race_at"))
-    t = sums.where(F.col("races") > 0).join(best, "player_id", "left").join(span, "player_id", "left")
-    races = F.col("races").cast("long")
-    wins = F.col("wins").cast("long")
-    return t.select("player_id", races.alias("total_races"), frame_mean(F.col("wpm_units"), F.col("wpm_n")).alias("avg_wpm"),
-                    "best_wpm", wins.alias("total_wins"),
-                    F.coalesce(frame_mean(F.col("acc_units"), F.col("acc_n")), F.lit(0.0)).alias("avg_accuracy"),
-                    "first_race_at", "last_race_at", pct(wins, races).alias("win_pct"))
+    return StoredTables(spark, root).read(CAREERS)
+
+
+def _hours(start: str, end: str, slack: int) -> Column:
+    """The hours that a stretch of time touches when it is ``slack`` seconds longer on both sides."""
+    hour = lambda at, seconds: F.floor((F.unix_seconds(F.to_timestamp(at)) + seconds) / 3600)
+    return F.explode(F.sequence(hour(start, -slack), hour(end, slack)))
+
+
+def _sessions_near(tables: StoredTables, before: DataFrame, rows: DataFrame, touched: list[int]) -> dict[str, DataFrame]:
+    seen = [*RACE_KEY, "datetime_utc", "wpm"]
+    prior = clean_race_history(before.join(rows.select(RACE_KEY), RACE_KEY, "left_semi"))
+    now = clean_race_history(prior.select(*HISTORY_COLUMNS).unionByName(rows)).select(*seen)
+    was = prior.select(*RACE_KEY, F.col("datetime_utc").alias("old_time"), F.col("wpm").alias("old_wpm"))
+    # A race delivered again without a change touches no session.
+    same = F.col("datetime_utc").eqNullSafe(F.col("old_time")) & F.col("wpm").eqNullSafe(F.col("old_wpm"))
+    now = stored(now.join(was, RACE_KEY, "left").withColumn("changed", ~same).drop("old_wpm"), "changed-races")
+    old = tables.read(SESSIONS, touched)
+    if old is None:
+        return {SESSIONS: sessions(now).drop("session_no")}
+    times = now.where("changed").select("player_id", F.explode(F.array("datetime_utc", "old_time")).alias("at")).where("at IS NOT NULL")
+    away = lambda one, other: F.timestamp_diff("SECOND", F.col(one), F.col(other))
+    near = old.withColumn("hour", _hours("started_at", "ended_at", SESSION_BREAK_SECONDS)).join(
+        times.distinct().withColumn("hour", _hours("at", "at", 0)), ["player_id", "hour"])
+    near = near.where((away("at", "started_at") <= SESSION_BREAK_SECONDS) & (away("ended_at", "at") <= SESSION_BREAK_SECONDS))
+    near = stored(near.select("player_id", "started_at", "ended_at").distinct(), "near-sessions")
+    first, last = near.agg(F.min("started_at"), F.max("ended_at")).first()
+    others = before.where(F.col("datetime_utc").between(F.lit(first), F.lit(last))).join(rows.select(RACE_KEY), RACE_KEY, "left_anti")
+    still = clean_race_history(others).select(*seen).unionByName(now.where("not changed").select(*seen))
+    inside = still.withColumn("hour", _hours("datetime_utc", "datetime_utc", 0)).join(
+        near.withColumn("hour", _hours("started_at", "ended_at", 0)), ["player_id", "hour"]).where("datetime_utc between started_at and ended_at")
+    rebuilt = sessions(inside.select(*seen).unionByName(now.where("changed").select(*seen))).drop("session_no")
+    return {SESSIONS: rebuilt.unionByName(old.join(near, ["player_id", "started_at"], "left_anti"))}
 
 
 def start_practice_sessions(stream: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keeps practice sessions under ``root``; each batch rebuilds the sessions of
-    the players it touches."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        _store_deliveries(batch, root, batch_id)
-        players = batch.select("player_id").distinct().withColumn("player_bucket", _bucket())
-        stored = read_committed(spark, root, DELIVERIES, before=batch_id)
-        mine = _placed(batch.select(*HISTORY_COLUMNS)).select(*HISTORY_COLUMNS)
-        if stored is not None:
-            mine = stored.join(players, ["player_bucket", "player_id"], "left_semi").select(*HISTORY_COLUMNS)\
-                .unionByName(mine)
-        write_batch(sessions(clean_race_history(mine)), root, "sessions", batch_id)
-        commit_batch(spark, root, batch_id)
-    return _start(stream, handle, checkpoint, trigger, "practice_sessions")
+    """Keeps practice sessions under ``root``."""
+    return _start(stream, _handler(root, _sessions_near, by_time=True), checkpoint, trigger, "practice_sessions")
 
 
 def read_practice_sessions(spark: SparkSession, root: str) -> DataFrame:
-    """Sessions of each player from the latest committed batch that rebuilt them."""
-    rows = read_committed(spark, root, "sessions")
-    latest = rows.groupBy("player_id").agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(latest, ["player_id", "batch_id"], "left_semi").drop("batch_id")
-
+    """The sessions after every committed batch, numbered in time order."""
+    found = StoredTables(spark, root).read(SESSIONS)
+    numbered = blocked_scan(found, ["player_id"], ["started_at"], time_block("started_at", SESSION_BLOCK_HOURS))
+    return numbered.select("player_id", F.col("ordinal").alias("session_no"), *[c for c in found.columns if c != "player_id"])

@@ -63,8 +63,8 @@ def test_dashboard_rows_equal_each_report(spark, races):
 
 def test_written_batch(spark, races, tmp_path):
     written = batch.run_dashboard_batch(spark, races, str(tmp_path / "dash"), reports=["stats", "top-texts"])
-    assert set(written) == {"races", "chart_stats", "chart_top_texts", "insights_top_texts"}
-    assert rows(spark.read.parquet(written["chart_stats"]).select(*charts.career_stats(races).columns)) == \
+    assert set(written) == {"chart_stats", "chart_top_texts", "insights_top_texts"}
+    assert rows(written["chart_stats"].select(*charts.career_stats(races).columns)) == \
         rows(charts.career_stats(races))
 
 
