@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from racelens.functions.exact import exact_mean, measured, pct, round_half_even
 from racelens.operators.histograms import round_width_histogram
+from racelens.operators.joins import rows_of
 from racelens.operators.quantiles import box_stats, counted_mean, median_of, value_counts
 from racelens.operators.ranking import top_k
 from racelens.operators.sequence import (
@@ -387,8 +388,8 @@ def frequent_texts_improvement(races: DataFrame, keys: Sequence[str] = KEYS, k_t
     k = _k(keys)
     picked = (most_raced_texts(races, k, k_texts)
               .where(F.col("text_id").isNotNull() & (F.col("attempts") >= min_races))
-              .select(*k, "text_id"))
-    chosen = races.join(picked, [*k, "text_id"], "left_semi")
+              .select(*k, "text_id", F.col("attempts").alias("n")))
+    chosen = rows_of(races, picked, [*k, "text_id"], "race_num", counts=picked)
     curves = text_learning_curves_with_time(chosen, k, window)
     return curves.select(*k, "text_id", "race_num", "datetime_utc", "rolling_wpm")
 
@@ -418,8 +419,9 @@ WHERE t.pos <= 5 AND t.attempts >= 3
 def top_texts_distribution(races: DataFrame, keys: Sequence[str] = KEYS, k_texts: int = 10) -> DataFrame:
     """Box-plot summary of speed on each of the player's ``k_texts`` most raced texts."""
     k = _k(keys)
-    picked = most_raced_texts(races, k, k_texts).where(F.col("text_id").isNotNull()).select(*k, "text_id")
-    rows = races.join(picked, [*k, "text_id"], "left_semi").where(F.col("wpm").isNotNull())
+    picked = most_raced_texts(races, k, k_texts).where(F.col("text_id").isNotNull()).select(
+        *k, "text_id", F.col("attempts").alias("n"))
+    rows = rows_of(races.where(F.col("wpm").isNotNull()), picked, [*k, "text_id"], "race_num", counts=picked)
     return box_stats(rows, [*k, "text_id"], "wpm")
 
 

@@ -7,7 +7,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from racelens.functions.exact import exact_mean, units
+from racelens.functions.exact import exact_mean, measured, units
+from racelens.operators.joins import rows_of
 from racelens.operators.sequence import blocked_scan, frame_mean, race_order_scan, time_block
 from racelens.plans import sqltext as q
 from racelens.plans.charts import REPORT_NAMES
@@ -97,14 +98,15 @@ def reconcile_exports_with_history(races: DataFrame, parsed: DataFrame, loaded:
 
 def _changes(start: Column, end: Column, **amounts: Column) -> Column:
     """Amounts that count from ``start`` until ``end`` (null: for good), as changes at these times."""
-    names = ["known", "known_units", "known_speeds", "actual", "actual_units", "actual_speeds", "corrected"]
+    kinds = {"known": "bigint", "known_units": "decimal(38,0)", "known_speeds": "bigint", "actual": "bigint",
+             "actual_units": "decimal(38,0)", "actual_speeds": "bigint", "corrected": "bigint"}
 
     def change(at: Column, sign: int) -> Column:
-        return F.struct(at.alias("at"), *((F.coalesce(amounts[x], F.lit(0)) * sign if x in amounts else F.lit(0)).cast("long").alias(x)
-                                          for x in names))
+        return F.struct(at.alias("at"), *((F.coalesce(amounts[x], F.lit(0)) * sign if x in amounts else F.lit(0)).cast(kind).alias(x)
+                                          for x, kind in kinds.items()))
 
     return (F.when(start.isNull() | (start >= end), F.array().cast("array<struct<at: timestamp_ntz, " + ", ".join(
-        f"{x}: bigint" for x in names) + ">>")).when(end.isNull(), F.array(change(start, 1))).otherwise(F.array(change(start, 1), change(end, -1))))
+        f"{x}: {kind}" for x, kind in kinds.items()) + ">>")).when(end.isNull(), F.array(change(start, 1))).otherwise(F.array(change(start, 1), change(end, -1))))
 
 
 def late_data_impact(requests: DataFrame, history: DataFrame) -> DataFrame:
@@ -118,7 +120,7 @@ def late_data_impact(requests: DataFrame, history: DataFrame) -> DataFrame:
     """
     asked = distinct_requests(requests.where("export_id is null")).where(canonical_report(F.col("report")).isNotNull()).select(
         "request_id", "player_id", "requested_at").join(history.select("player_id").distinct(), "player_id", "left_semi")
-    rows = history.join(asked.select("player_id").distinct(), "player_id", "left_semi")
+    rows = rows_of(history, asked.select("player_id").distinct(), ["player_id"], "race_num")
     values = F.max(F.struct("wpm", "accuracy", "rank", "num_racers", "text_id", "datetime_utc")).alias("v")
     race = Window.partitionBy("player_id", "race_num").orderBy("ingested_at")
     versions = rows.groupBy("player_id", "race_num", "ingested_at").agg(values).select(
@@ -129,7 +131,7 @@ def late_data_impact(requests: DataFrame, history: DataFrame) -> DataFrame:
     def latest(*times: str) -> Column:
         return F.when(~F.array_contains(F.transform(F.array(*times), lambda x: x.isNull()), True), F.greatest(*times))
 
-    never, speed = F.lit(None).cast("timestamp_ntz"), F.col("v.wpm")
+    never, speed = F.lit(None).cast("timestamp_ntz"), measured("v.wpm")
     has_speed, one = speed.isNotNull().cast("long"), F.lit(1)
     differs = ~F.lit(True)
     for c in CORRECTED:
