@@ -202,6 +202,38 @@ def test_every_license_sentence_and_rule_is_found():
     assert licenses.licenses("Licensed under the Apache License, Version 2.0.\nThe License")[0][:2] == ("Apache-2.0", "apache-notice")
 
 
+GPL = ("This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU {} General Public License as published by\n"
+       "the Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.")
+
+
+@pytest.mark.parametrize("text, license_", [
+    (GPL.format("Affero"), "AGPL-3.0-or-later"), (GPL.format("Lesser"), "LGPL-3.0-or-later"),
+    ("* This library is free software; you can redistribute it and/or\n * modify it under the terms of the GNU Lesser General Public\n * License as published by "
+     "the Free Software Foundation; either\n * version 2.1 of the License, or (at your option) any later version.", "LGPL-2.1-or-later"),
+    ("                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright (C) 2007", "GPL-3.0"),
+    ("                                 Apache License\n                           Version 2.0, January 2004\n        http://www.apache.org/licenses/", "Apache-2.0"),
+    ("// SPDX-License-Identifier: MIT\nint x;", "MIT"), ("# SPDX-License-Identifier: (GPL-2.0-only WITH Classpath-exception-2.0)", "GPL-2.0-only"),
+    ("This work is licensed under a Creative Commons Attribution 3.0 Unported License.", "CC-BY-3.0"),
+    ("Text here. This software is released under the MIT license.", "MIT"), ("The code is available under the terms of the GNU GPL v3", "GPL-3.0"),
+    ("This project is licensed under the MIT License - see the LICENSE file for details.", "MIT")])
+def test_common_notices(text, license_):
+    assert [x[0] for x in licenses.licenses(text)] == [license_]
+
+
+def test_notices_that_are_none():
+    for text in ("The film was released under the title of Mitten.", "They travelled under a licence to sing.", "Released under pressure. Licensed by nobody."):
+        assert licenses.licenses(text) == []
+
+
+def test_changed_and_distant_sentences():
+    """Each long sentence with a word changed, and rules with other text between their sentences."""
+    for license_, names in licenses.RULES:
+        long = [x for x in names if len(licenses.normalised(licenses.SENTENCES[x]).split()) >= 25]
+        if long == names:
+            changed = [" ".join([*(words := licenses.SENTENCES[x].split())[:-3], "really", *words[-3:]]) for x in names]
+            assert license_ in [x[0] for x in licenses.licenses(("\n\n" + "Another sentence stands here. " * 9).join(changed))], names
+
+
 @pytest.mark.parametrize("clause", [
     "Neither the name of Example Corp. nor the names of its\n   contributors may be used", "The name\n of Ann Example may not be used",
     "Neither the names of the copyright holders nor the names of their contributors may be used"])
