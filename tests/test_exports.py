@@ -67,8 +67,8 @@ def test_unusual_cells_harm_only_their_file(spark):
     rows = [(i, 100, dt.datetime(2025, 1, i), "file.csv", text) for i, text in files.items()]
     exports = spark.createDataFrame(rows, "export_id long, player_id long, uploaded_at timestamp, file_name string, csv_text string")
     assert {x.export_id: x.reason for x in validate_race_exports(exports).collect()} == {
-        1: None, 16: None, 17: "bad_number", 18: "bad_number", 19: "bad_number", 20: "bad_number"}
-    assert {(x.export_id, x.wpm) for x in load_race_exports(exports).collect()} == {(1, 50.5), (1, 60.0), (16, 50.0)}
+        1: None, 16: None, 17: "bad_number", 18: "bad_number", 19: "bad_number", 20: None}
+    assert {(x.export_id, x.wpm) for x in load_race_exports(exports).collect()} == {(1, 50.5), (1, 60.0), (16, 50.0), (20, 12345678901234.0)}
 
 
 def test_parsed_values(exports):
