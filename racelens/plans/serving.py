@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from racelens.operators.joins import key_counts, rows_of
+from racelens.operators.joins import HEAVY_ROWS, key_counts, rows_of
 from racelens.plans.batch import CHART_BY_REPORT
 from racelens.plans.insights import INSIGHTS_BY_REPORT
 from racelens.session import stored
@@ -46,9 +46,10 @@ def report_results(req: DataFrame, data: DataFrame) -> DataFrame:
     """(dataset, report_name, part, payload): the result rows, as JSON, of every report that
     is wanted of a dataset, each computed once."""
     answers, sizes = [], stored(key_counts(data, [DATASET]), "dataset-sizes")
+    any_heavy = not sizes.where(F.col("n") > HEAVY_ROWS).isEmpty()  # else spreading only makes the plans longer
     for report, chart in CHART_BY_REPORT.items():
         wanted = req.where((F.col("status") == "ok") & (F.col("report_name") == report)).select(DATASET).distinct()
-        rows = rows_of(data, wanted, [DATASET], "race_num", counts=sizes)
+        rows = rows_of(data, wanted, [DATASET], "race_num", counts=sizes) if any_heavy else data.join(wanted, DATASET, "left_semi")
         plans = {"chart": chart(rows, [DATASET])}
         if report in INSIGHTS_BY_REPORT:
             plans["insights"] = INSIGHTS_BY_REPORT[report](rows, [DATASET])
