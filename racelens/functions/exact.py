@@ -1,10 +1,9 @@
 """Exact sums and means.
 
 Speeds and accuracies are summed as exact integers, so a mean does not depend on
-partitioning or row order and equal means compare equal. A value is split into
-whole multiples of 10^9, millionths, and what is left below a millionth, each
-summed on its own; for nearly all values only the millionths are not 0. The total
-is turned into a double only once, at the end.
+partitioning or row order and equal means compare equal. Values count in integer
+millionths; whole multiples of 10^9 and digits below a millionth, which nearly no
+value has, are summed on their own. The total is turned into a double at the end.
 
 A value that is not a finite number, or is 10^24 or more, counts as not measured,
 like null: see :func:`measured`.
@@ -23,8 +22,6 @@ TOTAL = DecimalType(38, 0)
 LARGE = 1e9
 #: Totals of larger values would not fit.
 LIMIT = 1e24
-#: Parts below a millionth are counted in these units.
-FINE = 1e24
 
 
 def col_(c: str | Column) -> Column:
@@ -71,13 +68,11 @@ def exact_mean(c: str | Column, times: str | Column | None = None) -> Column:
     often = (lambda v: v.cast(UNIT)) if times is None else (lambda v: v.cast(UNIT) * col_(times).cast(UNIT))
     count = F.count(measured(x)) if times is None else F.sum(F.when(measured(x).isNotNull(), col_(times)))
     n = count.cast("double")
-    left = F.when(F.abs(x) < LARGE, x - units_long(x) / float(UNITS))  # 0 where six decimals say it all
-    fine = F.sum(F.when(left != 0, often(F.rint(left * FINE).cast("long"))))
-    large = F.sum(F.when(F.abs(x) >= LARGE, often(large_long(x))))
+    # What the millionths leave out: nothing for nearly all values.
+    left = measured(x) - units_long(x) / float(UNITS)
+    rest = F.sum(F.when(left != 0, left if times is None else left * col_(times)))
     total = F.sum(often(units_long(x))).cast("double")
-    rest = F.coalesce(large.cast("double") * LARGE, F.lit(0.0)) + F.coalesce(fine.cast("double") / FINE, F.lit(0.0))
-    return F.when(large.isNull() & fine.isNull(), F.try_divide(total, n * float(UNITS)))\
-        .otherwise(F.try_divide(total / float(UNITS) + rest, n))
+    return F.when(rest.isNull(), F.try_divide(total, n * float(UNITS))).otherwise(F.try_divide(total / float(UNITS) + rest, n))
 
 
 def round_half_even(c: str | Column, places: int = 2) -> Column:
