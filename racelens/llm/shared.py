@@ -26,6 +26,14 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused(name: str, df: DataFrame) -> str:
+    """``name``, made longer until ``df`` has no such column."""
+    taken = {x.lower() for x in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system and the path in it of a folder given as a path or URI."""
     return fs.FileSystem.from_uri(uri)

@@ -1,9 +1,10 @@
 """Near-duplicate documents by SimHash fingerprints and BK-trees.
 
 A fingerprint sums up the word shingles of a text in 64 bits; texts that share most
-shingles differ in few bits. Fingerprints that link at r bits or fewer agree in one of
-r + 1 parts of their bits at least, so each part's value names a shard and every link
-lies within some shard. There the fingerprints form a BK-tree: a child hangs on its
+shingles differ in few bits. Fingerprints that link at r bits or fewer agree in k of
+r + k parts of their bits at least, so the values of any k parts name a shard and every link
+lies within some shard. The more fingerprints there are, the larger is k, so shards stay
+small while each fingerprint goes to a fixed number of them. There the fingerprints form a BK-tree: a child hangs on its
 parent by their bit distance, and a search for distance r around a value at distance d
 from a node follows only its edges from d - r to d + r.
 
@@ -13,6 +14,8 @@ shards are joined by repeated least-neighbour steps on the cluster.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -24,6 +27,9 @@ from racelens.llm.shared import saved
 SEED = 42
 #: Fingerprints of a shard that are searched together; larger shards are split, each part against each.
 SHARD_SIZE = 30_000
+#: Parts that name a shard are added until evenly spread fingerprints give shards of no more than this.
+EVEN_SHARD = 4_000
+MOST_PARTS = 3
 HASHES_AT_ONCE = 100_000
 
 
@@ -145,14 +151,19 @@ def _link_shards(radius: int):
     return link
 
 
+def shard_masks(n: int, radius: int) -> list[int]:
+    """The bits, as signed 64-bit masks, that name the shards of each of ``n`` fingerprints."""
+    named = next(k for k in range(1, MOST_PARTS + 1) if k == MOST_PARTS or n >> 64 * k // (radius + k) <= EVEN_SHARD)
+    edges = [round(i * 64 / (radius + named)) for i in range(radius + named + 1)]
+    parts = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:])]
+    return [x - (x >> 63 << 64) for x in map(sum, combinations(parts, named))]
+
+
 def links(values: DataFrame, radius: int) -> DataFrame:
     """Pairs ``a``, ``b`` that connect all different values of ``fingerprint`` linked at
     ``radius`` bits or fewer."""
-    parts = radius + 1
-    edges = [round(i * 64 / parts) for i in range(parts + 1)]
-    part = F.array(*(F.struct(F.lit(i).alias("part"), F.shiftrightunsigned(
-        F.shiftleft("fingerprint", 64 - high), 64 - high + low).alias("bits"))
-        for i, (low, high) in enumerate(zip(edges, edges[1:]))))
+    part = F.array(*(F.struct(F.lit(i).alias("part"), F.col("fingerprint").bitwiseAND(F.lit(mask).cast("long")).alias("bits"))
+                     for i, mask in enumerate(shard_masks(values.count(), radius))))
     rows = values.select("fingerprint", F.explode(part).alias("key"))
     large = rows.groupBy("key").count().where(F.col("count") > SHARD_SIZE)
     own, other = F.pmod(F.xxhash64("fingerprint"), F.col("n")), F.col("other")
