@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from racelens.llm.shared import unused
+
 SPACE = r"[\x20\x09-\x0D]"
 SYMBOLS = r"[#*$%&|<>]"
 FEWEST_WORDS = 10
@@ -92,23 +94,23 @@ def clean_lines(docs: DataFrame) -> DataFrame:
     dropped. Rows are judged one by one, so repeated rows and any other columns stay; a
     column with the name of an added one is replaced.
     """
+    words, lines, kept_lines, all_chars, added = (unused(x, docs) for x in ("_words", "_lines", "_kept", "_chars", "_added"))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    words = F.col("_words")
-    lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
+    with_words = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     chars = lambda x: F.length(F.array_join(x, ""))
-    out = docs.withColumns({"_words": _words(text), "_lines": lines})
+    out = docs.withColumns({words: _words(text), lines: with_words})
     out = out.withColumns({
         "n_words": F.size(words).cast("long"),
         "word_chars": chars(words).cast("long"),
         "n_symbols": (F.octet_length(text) - F.octet_length(F.regexp_replace(text, SYMBOLS, ""))).cast("long"),
-        "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-        "n_repeat_words": _repeated_words(words).cast("long"),
-        "_kept": F.filter("_lines", good_line),
+        "n_dup_lines": (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"),
+        "n_repeat_words": _repeated_words(F.col(words)).cast("long"),
+        kept_lines: F.filter(lines, good_line),
     })
     failed = (F.col("n_words") < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
-    out = out.withColumns({"base_failed": failed, "kept_text": F.array_join("_kept", "\n"),
-                           "kept_chars": chars("_kept").cast("long"), "_chars": chars("_lines")})
-    kept = ~F.col("base_failed") & (100 * F.col("kept_chars") >= LEAST_KEPT_PERCENT * F.col("_chars"))
+    out = out.withColumns({"base_failed": failed, "kept_text": F.array_join(kept_lines, "\n"),
+                           "kept_chars": chars(kept_lines).cast("long"), all_chars: chars(lines)})
+    kept = ~F.col("base_failed") & (100 * F.col("kept_chars") >= LEAST_KEPT_PERCENT * F.col(all_chars))
     # A filter on a plain column would be moved below and compute everything anew; it can't pass explode.
-    added = F.explode(F.array(F.struct(*ADDED[:-1], kept.alias("kept")))).alias("_added")
-    return out.select(*(x for x in docs.columns if x not in ADDED), added).select("*", "_added.*").drop("_added")
+    figures = F.explode(F.array(F.struct(*ADDED[:-1], kept.alias("kept")))).alias(added)
+    return out.select(*(x for x in docs.columns if x.lower() not in ADDED), figures).select("*", f"{added}.*").drop(added)
