@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racelens.llm import decontamination, line_cleaning, packing, pii, simhash, tables
-from racelens.llm.shared import saved
+from racelens.llm.shared import saved, unused
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -20,34 +20,35 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return kept.select("doc_id", F.col("kept_text").alias("text"), "lang", "source", F.length("kept_text").cast("long").alias("n_chars"))
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a ``row_key`` of its own for each row, as ids may be null or repeated.
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a key of its own for each row, and the key's name, as ids may be null or repeated.
 
     It is written, since the same rows could get other keys when they are computed again.
     """
-    return saved(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
+    key = unused("row_key", docs)
+    return saved(docs.withColumn(key, F.monotonically_increasing_id()), "keyed"), key
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each near-duplicate group: that with the smallest id, if any has one."""
-    docs = _keyed(docs)
-    groups = simhash.near_duplicates(docs.select(F.col("row_key").alias("doc_id"), "text"), tables.SIMHASH_WORDS, tables.SIMHASH_BITS)
-    others = saved(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("row_key"), "component_id"), "copies")
-    members = others.unionByName(others.select(F.col("component_id").alias("row_key"), "component_id").distinct())
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
-    first = members.join(docs.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(F.min(order).alias("first"))
-    dropped = members.select("row_key").join(first.select("first.row_key"), "row_key", "left_anti")
-    return docs.join(dropped, "row_key", "left_anti").drop("row_key")
+    docs, key = _keyed(docs)
+    groups = simhash.near_duplicates(docs.select(F.col(key).alias("doc_id"), "text"), tables.SIMHASH_WORDS, tables.SIMHASH_BITS)
+    others = saved(groups.where("doc_id <> component_id").select(F.col("doc_id").alias(key), "component_id"), "copies")
+    members = others.unionByName(others.select(F.col("component_id").alias(key), "component_id").distinct())
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key)
+    first = members.join(docs.select(key, "doc_id"), key).groupBy("component_id").agg(F.min(order).alias("first"))
+    dropped = members.select(key).join(first.select(f"first.{key}"), key, "left_anti")
+    return docs.join(dropped, key, "left_anti").drop(key)
 
 
 def benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold a benchmark item."""
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet").select(
         "item_id", F.col("text").alias("question"), F.lit(None).alias("answer"))
-    docs = _keyed(docs)
-    found = decontamination.benchmark_matches(docs.select(F.col("row_key").alias("doc_id"), "text"), items)
-    leaks = saved(found.select(F.col("doc_id").alias("row_key")).distinct(), "leaks")
-    return docs.join(leaks, "row_key", "left_anti").drop("row_key")
+    docs, key = _keyed(docs)
+    found = decontamination.benchmark_matches(docs.select(F.col(key).alias("doc_id"), "text"), items)
+    leaks = saved(found.select(F.col("doc_id").alias(key)).distinct(), "leaks")
+    return docs.join(leaks, key, "left_anti").drop(key)
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
