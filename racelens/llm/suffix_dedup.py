@@ -1,7 +1,7 @@
 """Long repeated passages by sparse suffix arrays.
 
-An anchor is a word group whose hash is the least of all groups in some window of
-the shortest passage looked for. Anchors depend on the words alone, so two copies of a
+An anchor is the word group that comes first of all groups in some window of the shortest
+passage looked for: the least by hash, common ones last. Anchors depend on the words alone, so two copies of a
 passage have the same ones, and all places with one anchor meet in one task. There the
 suffixes that start at anchors are sorted, and so are the words before them, read
 backwards. Neighbours in either order show how far a match can reach to the right and to
@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from racelens.llm.words import hashed_lines, repeated_spans, window_hashes
+from racelens.llm.words import GroupOrder, hashed_lines, repeated_spans, window_hashes
 
 SHORTEST = 50
 #: Words of an anchor.
@@ -50,10 +50,10 @@ class SuffixOrder:
         return out
 
 
-def _find(doc: np.ndarray, first_word: np.ndarray, text: bytes, size: int):
+def _find(doc: np.ndarray, first_word: np.ndarray, text: bytes, size: int, group_order: GroupOrder):
     """Spans of lines of ``text`` that also stand in a document with a smaller id: document, first and end word, an earlier document."""
     hashes, first = hashed_lines(text)
-    groups = window_hashes(hashes, ANCHOR)
+    groups = group_order.ranks(window_hashes(hashes, ANCHOR))
     # Lines have `size` words at least; the last groups of one reach into the next and don't count.
     line = np.repeat(np.arange(len(first) - 1), np.diff(first))[:len(groups)]
     groups[np.arange(len(groups)) + ANCHOR > first[line + 1]] = np.iinfo(np.uint64).max

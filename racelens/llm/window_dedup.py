@@ -7,13 +7,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from racelens.llm.words import hashed_lines, repeated_spans, repeated_windows
+from racelens.llm.words import GroupOrder, hashed_lines, repeated_spans, repeated_windows
 
 #: Words whose hash picks the bucket of a window.
 GROUP = 3
 
 
-def _find(doc: np.ndarray, first_word: np.ndarray, text: bytes, size: int):
+def _find(doc: np.ndarray, first_word: np.ndarray, text: bytes, size: int, order: GroupOrder):
     return repeated_windows(doc, first_word, *hashed_lines(text), size)
 
 

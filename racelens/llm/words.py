@@ -4,7 +4,8 @@ Words are runs without ASCII white space. A window is a number of consecutive wo
 one text. Each window has a minimiser, the least hash among the shorter word groups in
 it. Equal windows have equal minimisers, and neighbouring windows mostly share theirs,
 so a stretch of windows with one minimiser travels as one string to the bucket that the
-minimiser names, and each bucket sees every copy of its windows.
+minimiser names, and each bucket sees every copy of its windows. Word groups that would
+draw far more text than others are counted first and serve only where a window has no other.
 """
 
 from __future__ import annotations
@@ -19,10 +20,18 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from racelens.llm.shared import saved
+
 #: Bytes of text worked on at once; a longer text goes alone.
 BYTES_AT_ONCE = 4 << 20
 #: Buckets for each input partition.
 BUCKETS = 16
+#: Buckets for each task that compares windows, so that there are more tasks for more input.
+TASK_BUCKETS = 8
+#: Word groups are counted in so many classes of hashes at most.
+MOST_CLASSES = 1 << 20
+#: A class is common if it draws so many times the text of a mean one.
+COMMON = 8
 
 _FACTORS = np.random.default_rng(7).integers(1 << 62, 1 << 63, 512, dtype=np.uint64) | np.uint64(1)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -84,6 +93,17 @@ def _sliding_least(x: np.ndarray, size: int) -> np.ndarray:
     return x
 
 
+@dataclass
+class GroupOrder:
+    """The order of word groups in which a window's least is its minimiser: by hash, the common ones last."""
+
+    common: np.ndarray  # whether each class of hashes is
+
+    def ranks(self, hashes: np.ndarray) -> np.ndarray:
+        rank = hashes & np.uint64((1 << 63) - 1)
+        return rank | self.common[rank % np.uint64(len(self.common))].astype(np.uint64) << np.uint64(63)
+
+
 def inner_windows(first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Places of windows that lie within one text, and the text of each."""
     n = np.maximum(np.diff(first) - size + 1, 0)
@@ -102,11 +122,44 @@ def slices(column: pa.Array, most: int = BYTES_AT_ONCE) -> Iterator[tuple[int, i
         i = j
 
 
+def _same_minimiser(words: Words, size: int, group: int, order: GroupOrder):
+    """First and last window, text and minimiser of each stretch of windows that share one."""
+    window, text = inner_windows(words.first, size)
+    least = _sliding_least(order.ranks(window_hashes(words.hashes, group)), size - group + 1)[window]
+    new = np.flatnonzero(np.r_[True, (least[1:] != least[:-1]) | (text[1:] != text[:-1])][:len(window)])
+    last = np.r_[new[1:], len(window)][:len(new)] - 1
+    return window[new], window[last], text[new], least[new]
+
+
+def _text_drawn(size: int, group: int, classes: int):
+    def count(batches):
+        order, drawn = GroupOrder(np.zeros(classes, bool)), np.zeros(classes, np.int64)
+        for batch in batches:
+            for _, _, data, ends in slices(batch.column(0)):
+                words = words_of(data, ends)
+                first, last, _, least = _same_minimiser(words, size, group, order)
+                np.add.at(drawn, least % np.uint64(classes), words.starts[last + size] - words.starts[first])
+        found = np.flatnonzero(drawn)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(drawn[found])], ["class", "drawn"])
+
+    return count
+
+
+def group_order(rows: DataFrame, size: int, group: int, classes: int) -> GroupOrder:
+    """Finds the word groups that draw much of the ``text`` of ``rows``."""
+    drawn = saved(rows.select("text").mapInArrow(_text_drawn(size, group, classes), "class long, drawn long").groupBy(
+        "class").agg(F.sum("drawn").alias("drawn")), "text-drawn")
+    mean = (drawn.agg(F.sum("drawn")).first()[0] or 0) / classes
+    common = np.zeros(classes, bool)
+    common[[x[0] for x in drawn.where(F.col("drawn") > COMMON * mean).select("class").collect()]] = True  # an eighth at most
+    return GroupOrder(common)
+
+
 STRETCHES = "bucket long, doc_id binary, first_word binary, words binary"
 SPANS = [("doc_id", pa.int64()), ("first_word", pa.int64()), ("end_word", pa.int64()), ("earlier_doc_id", pa.int64())]
 
 
-def _stretches(size: int, group: int, buckets: int):
+def _stretches(size: int, group: int, buckets: int, order: GroupOrder):
     schema = pa.schema([("bucket", pa.int64()), ("doc_id", pa.binary()), ("first_word", pa.binary()), ("words", pa.binary())])
 
     def cut(batches):
@@ -115,20 +168,17 @@ def _stretches(size: int, group: int, buckets: int):
             ids = batch.column(0).to_numpy()
             for i, j, data, ends in slices(batch.column(1)):
                 words = words_of(data, ends)
-                window, text = inner_windows(words.first, size)
+                window, last, text, least = _same_minimiser(words, size, group, order)
                 if not len(window):
                     continue
-                least = _sliding_least(window_hashes(words.hashes, group), size - group + 1)[window]
-                new = np.flatnonzero(np.r_[True, (least[1:] != least[:-1]) | (text[1:] != text[:-1])])
-                last = np.r_[new[1:], len(window)] - 1
-                doc = ids[i:j][text[new]]
-                first = window[new] - words.first[text[new]]
+                doc = ids[i:j][text]
+                first = window - words.first[text]
                 joined = words.joined.tobytes()
-                a, b = words.starts[window[new]], words.starts[window[last] + size] - 1
-                order = np.argsort(doc, kind="stable")  # the first copy of a string is that of the smallest id
+                a, b = words.starts[window], words.starts[last + size] - 1
+                by_doc = np.argsort(doc, kind="stable")  # the first copy of a string is that of the smallest id
                 out, seen = defaultdict(lambda: ([], [], [])), {}
-                for at, name, place, start, end in zip((least[new] % np.uint64(buckets))[order].tolist(), doc[order].tolist(),
-                                                       first[order].tolist(), a[order].tolist(), b[order].tolist(), strict=True):
+                for at, name, place, start, end in zip((least % np.uint64(buckets))[by_doc].tolist(), doc[by_doc].tolist(),
+                                                       first[by_doc].tolist(), a[by_doc].tolist(), b[by_doc].tolist(), strict=True):
                     string = joined[start:end]
                     known = seen.setdefault(string, name)
                     if known == name:
@@ -146,7 +196,7 @@ def _stretches(size: int, group: int, buckets: int):
     return cut
 
 
-def _repeated(size: int, find):
+def _repeated(size: int, find, order: GroupOrder):
     schema = pa.schema(SPANS)
 
     def count(batches):
@@ -157,7 +207,7 @@ def _repeated(size: int, find):
             doc, first = (np.concatenate([np.frombuffer(x[k], np.int64) for x in held]) for k in (0, 1))
             text = b"\n".join([unpacker.decompress(x[2]) for x in held])
             held.clear()
-            return pa.RecordBatch.from_arrays([pa.array(x) for x in find(doc, first, text, size)], schema=schema)
+            return pa.RecordBatch.from_arrays([pa.array(x) for x in find(doc, first, text, size, order)], schema=schema)
 
         for batch in batches:
             for at, *row in zip(*(x.to_pylist() for x in batch.columns), strict=True):
@@ -228,13 +278,14 @@ def repeated_spans(docs: DataFrame, size: int, group: int, find) -> DataFrame:
     """``doc_id``, ``first_word``, ``end_word`` and ``earlier_doc_id`` of spans of ``docs``
     whose windows of ``size`` words also lie in a document with a smaller id.
 
-    Spans of one document may overlap. ``find(doc, first_word, text, size)`` compares the
-    strings of a bucket; ``group`` is the number of words whose hash picks the bucket. Rows
+    Spans of one document may overlap. ``find(doc, first_word, text, size, order)`` compares
+    the strings of a bucket; ``group`` is the number of words whose hash picks the bucket. Rows
     without an id or text have no windows, and rows that share an id are one document.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text")).where(
         "doc_id is not null and text is not null")
     buckets = BUCKETS * max(1, rows.rdd.getNumPartitions())
-    cut = rows.mapInArrow(_stretches(size, group, buckets), STRETCHES)
-    return cut.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
-        _repeated(size, find), "doc_id long, first_word long, end_word long, earlier_doc_id long")
+    order = group_order(rows, size, group, min(buckets, MOST_CLASSES))
+    cut = rows.mapInArrow(_stretches(size, group, buckets, order), STRETCHES)
+    return cut.repartition(buckets // TASK_BUCKETS, "bucket").sortWithinPartitions("bucket").mapInArrow(
+        _repeated(size, find, order), "doc_id long, first_word long, end_word long, earlier_doc_id long")

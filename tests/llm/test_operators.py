@@ -1,6 +1,8 @@
 """Operators against direct versions, on made-up rows with odd cases and on the small tables."""
 
+import gzip
 import hashlib
+import io
 import os
 import random
 import zlib
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from racelens.llm import (decontamination, licenses, line_cleaning, packing, pii, simhash, suffix_dedup, tables, token_index,
-                          tokens, warc, window_dedup)
+                          tokens, warc, window_dedup, words)
 from racelens.llm.shared import new_folder
 from tests.llm import plain
 
@@ -118,6 +120,25 @@ def test_links_of_crowded_shards(spark, monkeypatch):
     assert {x.node: x.root for x in found} == {a: b for a, b in group.items() if a != b}
 
 
+@pytest.mark.parametrize("n", [10, 10**9, 10**12])
+def test_shards_hold_every_link(n):
+    masks = simhash.shard_masks(n, 3)
+    rng = random.Random(n)
+    changes = [sum(1 << b for b in rng.sample(range(64), 3)) for _ in range(2000)]
+    assert all(any(not change & mask for mask in masks) for change in changes)
+    assert n >> min((x % (1 << 64)).bit_count() for x in masks) <= simhash.EVEN_SHARD and len(masks) <= 20
+
+
+def test_links_by_more_parts(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "EVEN_SHARD", -1)
+    rng = random.Random(6)
+    centres = [rng.getrandbits(64) for _ in range(20)]
+    values = {c ^ sum(1 << b for b in rng.sample(range(64), rng.randint(0, 5))) for c in centres for _ in range(9)}
+    prints = [(x - (x >> 63 << 64), x) for x in values]
+    found = simhash.components(simhash.links(spark.createDataFrame([(x,) for x, _ in prints], "fingerprint long"), 3)).collect()
+    assert {x.node: x.root for x in found} == {a: b for a, b in plain.groups(prints).items() if a != b}
+
+
 def test_benchmark_items_in_documents(spark, docs, empty):
     rng = random.Random(3)
     prose = lambda n: [f"b{rng.randint(0, 400)}" for _ in range(n)]
@@ -269,6 +290,23 @@ def test_repeated_passages(docs, rows, empty, unnamed):
     assert [x.doc_id for x in suffix_dedup.repeated_passages(unnamed).collect()] == [9]
 
 
+def test_common_word_groups_come_last(spark, monkeypatch):
+    """Every made-up text repeats one phrase between other words, so its word groups draw most windows."""
+    monkeypatch.setattr(words, "COMMON", 2)
+    rng = random.Random(8)
+    prose = lambda n: [f"c{rng.randint(0, 60)}" for _ in range(n)]
+    texts = [" ".join(sum((["by", "the", "way", *prose(4)] for _ in range(60)), [])) for _ in range(30)]
+    rows = [(i, text) for i, text in enumerate([*texts, *(" ".join(prose(5) + x.split()[40:200]) for x in texts)])]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert words.group_order(table.select(F.col("text").cast("binary").alias("text")), 13, 3, 48).common.any()
+    found = {x.doc_id: x.n_removed for x in window_dedup.remove_repeated_windows(table).collect()}
+    assert found == {i: n for i, (_, n, _) in plain.without_repeats(rows).items()}
+    covered = Counter()
+    for x in suffix_dedup.repeated_passages(table).collect():
+        covered[x.doc_id] += x.end_word - x.first_word
+    assert covered == {i: n for i, (_, n, _) in plain.without_repeats(rows, 50).items() if n}
+
+
 def test_quality_figures(docs, rows, empty):
     found = {x.doc_id: tuple(x)[1:] for x in line_cleaning.clean_lines(docs).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed").collect()}
@@ -286,6 +324,12 @@ def test_lines_are_judged_first(spark):
     assert not found[3].kept and not found[3].base_failed
 
 
+def test_columns_of_callers_stay(spark):
+    names = ["_words", "_lines", "_kept", "_chars", "_added"]
+    table = spark.createDataFrame([("a text", *names)], ["text", *names])
+    assert line_cleaning.clean_lines(table).select(*names).collect() == [tuple(names)]
+
+
 def test_personal_data_patterns():
     """All addresses and numbers here are invented."""
     rng = random.Random(4)
@@ -353,7 +397,6 @@ def test_archives_round_trip(spark):
 
 
 def test_damaged_archives_are_refused():
-    import io
     record = warc.page_record(1, "u", b"text" * 300, None)
     data = warc.record_bytes(record) + warc.record_bytes(warc.page_record(2, "v", b"", None))
     assert [x.headers["WARC-Target-URI"] for x in warc.read_records(io.BytesIO(data))] == ["u", "v"]
@@ -361,6 +404,33 @@ def test_damaged_archives_are_refused():
         list(warc.read_records(io.BytesIO(data[:-20])))
 
 
+def test_archives_from_elsewhere(spark):
+    """The records are made up: other digests or none, other letter case, a field over two lines, other kinds of records."""
+    def member(fields, block):
+        head = "".join(f"{x}\r\n" for x in ["WARC/1.0", *fields, f"content-length: {len(block)}"])
+        return gzip.compress(head.encode() + b"\r\n" + block + b"\r\n\r\n")
+
+    page = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n<p>text</p>"
+    sha256 = hashlib.sha256(page).hexdigest()
+    members = [member(["WARC-Type: warcinfo", "WARC-Record-ID: <a:1>"], b"software: x\r\n"),
+               member(["warc-type: response", "WARC-Record-ID: <a:2>", "WARC-Target-URI: http://a.example/", f"WARC-Block-Digest: sha256:{sha256}"], page),
+               member(["WARC-Type: revisit", "WARC-Record-ID: <a:3>", "WARC-Profile: x", "\ty"], b"")]
+    folder = new_folder(spark, "foreign")
+    os.makedirs(folder.removeprefix("file:"))
+    with open(f"{folder.removeprefix('file:')}/one.warc.gz", "wb") as file:
+        file.write(b"".join(members))
+    archives = spark.createDataFrame([("one.warc.gz",)], "file string")
+    assert sorted(map(tuple, warc.read_archives(archives, folder).collect()), key=str) == [
+        (None, 11, hashlib.sha1(b"<p>text</p>").hexdigest(), "response", None), (None, None, None, "revisit", None)]
+    index = warc.index_archives(archives, folder)
+    assert [(x.record_id, x.offset, x.length) for x in index.sort("offset").collect()] == [
+        (f"<a:{i + 1}>", sum(map(len, members[:i])), len(x)) for i, x in enumerate(members)]
+    found = warc.fetch_records(index.where("record_id <> '<a:1>'"), folder).sort("offset").collect()
+    assert [bytes(x.block) for x in found] == [page, b""] and found[1].headers["warc-profile"] == "x y"
+    with pytest.raises(ValueError):
+        list(warc.read_records(io.BytesIO(member([f"WARC-Block-Digest: sha256:{sha256}"], page + b" "))))
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_tables(spark, folder):
     path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
