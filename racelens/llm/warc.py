@@ -207,10 +207,11 @@ def _page(name: str, record: Record) -> dict | None:
         sha1 = value.lower() if len(value) == 40 else b32decode(value).hex() if len(value) == 32 else None
         size = int(http["Content-Length"]) if http.get("Content-Length", "").isdigit() else None
     else:
+        own = hashlib.sha1(payload).digest()
+        sha1, as_written = own.hex(), digest == f"sha1:{b32encode(own).decode()}"
         # Some writers take the digest of a payload sent in chunks after joining them.
-        if "transfer-encoding" not in http and not has_digest(payload, digest):
+        if not as_written and "transfer-encoding" not in http and not has_digest(payload, digest):
             raise ValueError(f"damaged payload of the record at {record.offset} in {name}")
-        sha1 = hashlib.sha1(payload).hexdigest()
     number = lambda field: int(headers[field]) if headers.get(field) else None
     return {"page_id": number(PAGE), "payload_bytes": size, "payload_digest": sha1, "record_type": kind, "refers_to": number(REVISITED_PAGE)}
 
