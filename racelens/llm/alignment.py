@@ -92,7 +92,7 @@ class Aligner:
         self._known: dict[str, int] = {}
         self._texts: list[str | None] = []
         self._counts = np.empty((1024, 4), np.int64)
-        self._first = np.zeros(1025, np.int64)
+        self._first = np.zeros(1024, np.int64)
         self._pairs = np.empty(1 << 16, np.int64)
 
     def words(self, text: str) -> list[str]:

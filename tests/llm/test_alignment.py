@@ -105,3 +105,10 @@ def test_a_very_long_text(spark, paths):
     found = alignment.align_documents(spark.createDataFrame([(1, text), (2, "w1 w2")], "doc_id long, text string"), *paths).collect()
     one, two = sorted(found)
     assert one.n_groups >= 800_000 and one.count_sum > one.n_links and two.count_sum == 2 * two.n_links
+
+
+def test_any_number_of_new_words(paths):
+    # Numbers of words around those at which the memory for them grows.
+    for n in (1023, 1024, 1025, 2047, 2048, 2049, 4096, 4099):
+        (counts, _, links), = alignment.Aligner(*paths).align([" ".join(f"w{i}" for i in range(n))])
+        assert counts[3] == len(links) >= n
