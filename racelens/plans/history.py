@@ -7,6 +7,7 @@ them take the cleaned race table.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -231,12 +232,13 @@ GROUP BY bn.player_id, bin, bin_lo, bin_hi
 
 
 def approx_distinct_texts(races: DataFrame, keys: Sequence[str] = KEYS, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct texts per player (HyperLogLog++, relative standard error
+    """Estimated distinct texts per player (HyperLogLog, relative standard error at most
     ``rsd``), with the exact race count. The sketch merges across tasks, so one very
-    long history needs no single task."""
+    long history needs no single task; it is as small as the texts it has seen are few."""
     k = list(keys)
+    registers_log2 = math.ceil(2 * math.log2(1.04 / rsd))
     return races.groupBy(*k).agg(
-        F.approx_count_distinct("text_id", rsd).cast("double").alias("distinct_texts_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("text_id", registers_log2)).cast("double").alias("distinct_texts_estimate"),
         F.count(F.lit(1)).alias("races"),
     )
 

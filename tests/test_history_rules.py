@@ -80,3 +80,8 @@ def test_approximations_within_bounds(spark, tables_mid):
         assert below <= r.q * m + 0.01 * m and at_most >= r.q * m - 0.01 * m
         assert r.wpm >= last.get(r.player_id, float("-inf"))
         last[r.player_id] = r.wpm
+
+
+def test_few_distinct_texts_are_counted_exactly(spark):
+    races = spark.range(50 * 200).selectExpr("id % 50 AS player_id", "id div 100 AS text_id")
+    assert {(r.distinct_texts_estimate, r.races) for r in H.approx_distinct_texts(races).collect()} == {(100.0, 200)}
