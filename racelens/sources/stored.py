@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,13 @@ MOST_PIECES = 8
 VERSIONS = "_versions"
 
 
+class Piece(NamedTuple):
+    """Rows that lie in a table's folder but belong to no version yet, read from there."""
+
+    name: str
+    rows: DataFrame
+
+
 class StoredTables:
     """The tables in a folder, as of their newest commit when this object was made or last committed."""
 
@@ -79,9 +87,17 @@ class StoredTables:
         schema = StructType.fromJson(known["schema"])
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
-    def commit(self, added: dict[str, DataFrame] | None = None, replaced: dict[str, tuple[DataFrame, list[int] | None]] | None = None,
-               done=None) -> None:
-        """Writes rows and makes them visible together.
+    def lay(self, table: str, rows: DataFrame) -> Piece:
+        """Writes ``rows`` beside a table, so that a commit can work with them and then take them in as they lie."""
+        piece = uuid.uuid4().hex
+        path = f"{self.root}/{table}/{piece}"
+        # Every task writes the buckets it has rows of: a large bucket comes from many tasks, and nothing is shuffled.
+        rows.withColumn("bucket", self.bucket()).write.option("compression", "zstd").partitionBy("bucket").parquet(path)
+        return Piece(piece, self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns))
+
+    def commit(self, added: dict[str, DataFrame | Piece] | None = None,
+               replaced: dict[str, tuple[DataFrame | Piece, list[int] | None]] | None = None, done=None) -> None:
+        """Writes rows, where they don't lie there yet (:meth:`lay`), and makes them visible together.
 
         ``added`` rows join those of their table. ``replaced`` gives rows and the buckets
         whose earlier rows they stand in for (None: all). Fails if someone else has committed
@@ -91,10 +107,7 @@ class StoredTables:
         changes = [(name, rows, []) for name, rows in (added or {}).items()]
         changes += [(name, rows, range(self.buckets) if buckets is None else buckets) for name, (rows, buckets) in (replaced or {}).items()]
         for name, rows, cleared in changes:
-            piece = uuid.uuid4().hex
-            placed = rows.withColumn("bucket", self.bucket())
-            # Splits large buckets over several tasks.
-            placed.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{self.root}/{name}/{piece}")
+            piece, rows = rows if isinstance(rows, Piece) else self.lay(name, rows)
             known = tables.setdefault(name, {"schema": json.loads(rows.schema.json()), "pieces": {}})
             for b in cleared:
                 known["pieces"].pop(str(b), None)

@@ -54,7 +54,8 @@ def _handler(root: str, update, by_time: bool = False):
         tables = StoredTables(batch.sparkSession, root)
         if tables.done is not None and tables.done >= batch_id:
             return
-        rows = stored(clean_race_history(batch, as_delivered=True).select(*HISTORY_COLUMNS), "batch")
+        laid = tables.lay(RACES, clean_race_history(batch, as_delivered=True).select(*HISTORY_COLUMNS))
+        rows = laid.rows
         touched = tables.touched(rows)
         before = tables.read(RACES, touched)
         before = rows.where("false") if before is None else before
@@ -64,11 +65,10 @@ def _handler(root: str, update, by_time: bool = False):
         if by_time:
             moved = before.alias("old").join(rows.alias("new"), RACE_KEY).where("old.datetime_utc <> new.datetime_utc")
             crowded.update(tables.touched(moved.select("player_id")))
-        is_crowded = tables.bucket().isin(crowded)
         if crowded:
-            whole = tables.read(RACES, crowded).unionByName(rows.where(is_crowded))
+            whole = tables.read(RACES, crowded).unionByName(rows.where(tables.bucket().isin(crowded)))
             derived[RACES] = clean_race_history(whole, as_delivered=True).select(*HISTORY_COLUMNS), crowded
-        tables.commit(added={RACES: rows.where(~is_crowded)}, replaced=derived, done=batch_id)
+        tables.commit(added={RACES: laid}, replaced=derived, done=batch_id)
     return handle
 
 

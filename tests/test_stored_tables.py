@@ -58,6 +58,14 @@ def test_a_commit_reads_back_and_replaces_buckets(spark, tmp_path):
     assert StoredTables(spark, str(tmp_path / "a")).read("x").count() == 0
 
 
+def test_laid_rows_join_their_table_without_another_copy(spark, tmp_path):
+    tables = StoredTables(spark, str(tmp_path / "a"), buckets=4)
+    laid = tables.lay("x", spark.range(20).withColumnRenamed("id", "player_id"))
+    assert laid.rows.count() == 20 and tables.read("x") is None
+    tables.commit(added={"x": laid})
+    assert tables.read("x").count() == 20 and set(tables.read("x").inputFiles()) == set(laid.rows.inputFiles())
+
+
 def test_uploads_go_on_after_a_stop(spark, tmp_path, monkeypatch):
     log, files = clean_race_history(made_up_log(spark)), made_up_exports(spark)
     root, commit = str(tmp_path / "uploads"), StoredTables.commit
