@@ -44,16 +44,20 @@ def apply_exports(tables: StoredTables, exports: DataFrame, races: DataFrame, do
     known = tables.read("uploads")
     parsed = parse_exports(exports if known is None else exports.join(known.select("export_id"), "export_id", "left_anti"))
     parsed = stored(parsed, "parsed-exports")
-    loaded = stored(loaded_rows(parsed).join(parsed.select("export_id", "uploaded_at"), "export_id"), "loaded-races")
-    new = loaded.select("player_id", "race_num", *VALUES, F.lit("export").alias("source"), "export_id", "uploaded_at", "line_no")
-    touched = None if known is None else tables.touched(loaded)
+    loaded = tables.lay("loaded", loaded_rows(parsed).join(parsed.select("export_id", "uploaded_at"), "export_id"))
+    new = loaded.rows.select("player_id", "race_num", *VALUES, F.lit("export").alias("source"), "export_id", "uploaded_at", "line_no")
+    touched = None if known is None else tables.touched(loaded.rows)
     before = _from_log(races) if known is None else tables.read("history", touched)
-    history = stored(_latest(before.unionByName(new)), "merged-races")
+    # Only players with new uploads have races to merge; there is one row for each of them.
+    players = F.broadcast(new.select(F.col("player_id").alias("uploader")).distinct())
+    own = F.col("player_id").eqNullSafe(F.col("uploader"))
+    merged = _latest(before.join(players, own, "left_semi").unionByName(new))
+    history = tables.lay("history", merged.unionByName(before.join(players, own, "left_anti")))
     tables.commit(
         added={"uploads": parsed.select("export_id", "player_id", "uploaded_at", "status", "reason", "data_lines"),
                "quarantine": quarantined(parsed), "loaded": loaded},
         replaced={"history": (history, touched),
-                  "players": (career_stats(history.withColumns({c: measured(c) for c in ("wpm", "accuracy")})), touched)},
+                  "players": (career_stats(history.rows.withColumns({c: measured(c) for c in ("wpm", "accuracy")})), touched)},
         done=done)
 
 
