@@ -200,9 +200,9 @@ def render_insights(metrics: DataFrame, report: str, race_counts: DataFrame,
 
 def insight_sentences(races: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """Sentences of all twenty bundles for every player."""
-    from racelens.session import cut_lineage
+    from racelens.session import stored
     k = list(keys)
-    races = cut_lineage(races)
+    races = stored(races, "races")
     counts = races.groupBy(*k).agg(F.count(F.lit(1)).alias("races"))
     parts = [render_insights(fn(races, k), report, counts, k) for report, fn in I.INSIGHTS_BY_REPORT.items()]
     out = parts[0]

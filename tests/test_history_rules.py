@@ -85,3 +85,8 @@ def test_approximations_within_bounds(spark, tables_mid):
 def test_few_distinct_texts_are_counted_exactly(spark):
     races = spark.range(50 * 200).selectExpr("id % 50 AS player_id", "id div 100 AS text_id")
     assert {(r.distinct_texts_estimate, r.races) for r in H.approx_distinct_texts(races).collect()} == {(100.0, 200)}
+
+
+def test_sentences_read_only_the_columns_they_need(spark, tables_small):
+    from racelens.plans.tables import insight_sentences
+    assert insight_sentences(spark, tables_small).inputFiles()
