@@ -3,8 +3,8 @@ and answers to logged report requests.
 
 ``report_plans`` maps each route name to its chart function and insight
 bundle. The batch reads the cleaned race table once: it is written as a table
-(cutting the lineage, so a lost executor recomputes nothing upstream) and every
-report reads it back with only the columns it needs.
+(cutting the lineage, so a lost executor recomputes nothing upstream), and its rows
+are gathered by player once for all reports.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from racelens.operators.joins import gathered
 from racelens.plans import charts
 from racelens.plans.insights import INSIGHTS_BY_REPORT
 from racelens.sources.stored import StoredTables
@@ -84,7 +85,8 @@ def run_dashboard_batch(spark: SparkSession, races: DataFrame, out_dir: str, key
     """
     tables = StoredTables(spark, out_dir, REPORT_BUCKETS)
     tables.commit(replaced={"races": (races, None)})
-    plans = report_plans(tables.read("races"), keys, reports)
-    for name, plan in plans.items():
-        tables.commit(replaced={name: (plan, None)})
-    return {name: tables.read(name) for name in plans}
+    with gathered(tables.read("races").drop("ingested_at", "deliveries"), keys) as parts:
+        plans = [report_plans(part, keys, reports) for part in parts]
+        for name in plans[0]:
+            tables.commit(replaced={name: (reduce(DataFrame.unionByName, [p[name] for p in plans]), None)})
+    return {name: tables.read(name) for name in plans[0]}
