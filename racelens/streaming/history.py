@@ -8,12 +8,17 @@ buckets of its own players, and its results and its progress appear in one commi
 Monthly speed changes by what the races of the batch add, less what their earlier
 deliveries had added. Exact integer totals make this independent of how rows were
 batched. The career summary, where a correction can lower a best speed, is computed
-anew for the players in the batch. A new, moved or corrected race can extend, join or
+anew for the buckets of the batch. A new, moved or corrected race can extend, join or
 split only the practice sessions around it, so only these are built anew.
+
+Few races come more than once. A batch first finds these by hashes of the race keys, so
+that all other rows need not be shuffled to find their current values.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,7 +28,7 @@ from racelens.operators.sequence import blocked_scan, frame_mean, time_block
 from racelens.plans.charts import career_stats
 from racelens.plans.history import SESSION_BREAK_SECONDS, sessions
 from racelens.session import stored
-from racelens.sources.history import HISTORY_COLUMNS, clean_race_history
+from racelens.sources.history import HISTORY_COLUMNS, among, clean_race_history, clean_repeated, repeated_races
 from racelens.sources.stored import StoredTables
 
 HISTORY_SCHEMA = ("player_id bigint, race_num bigint, wpm double, accuracy double, rank bigint, "
@@ -42,11 +47,21 @@ def history_stream(spark: SparkSession, source: str, files_per_batch: int | None
     return reader.parquet(source)
 
 
+class Batch(NamedTuple):
+    """``before``: stored rows. ``rows``: new ones, one for each race. ``prior``: those of ``before`` whose
+    race is among the new ones. ``repeated``: the races with several rows (:func:`repeated_races`)."""
+
+    before: DataFrame
+    rows: DataFrame
+    prior: DataFrame
+    repeated: DataFrame
+
+
 def _handler(root: str, update, by_time: bool = False):
     """Keeps the current row of every race below ``root``, and what ``update`` derives from it.
 
-    ``update(tables, before, rows, touched)`` gets the stored rows of the touched buckets and the new
-    ones, and returns the tables to replace in these buckets. A replayed batch changes nothing.
+    ``update(tables, batch, touched)`` gets the stored rows of the touched buckets and the new ones
+    (:class:`Batch`), and returns the tables to replace in these buckets. A replayed batch changes nothing.
     With ``by_time``, all stored rows of a race have the same race time, so that ``update`` may
     read a stretch of time and still find the latest row of each race in it.
     """
@@ -54,16 +69,20 @@ def _handler(root: str, update, by_time: bool = False):
         tables = StoredTables(batch.sparkSession, root)
         if tables.done is not None and tables.done >= batch_id:
             return
-        laid = tables.lay(RACES, clean_race_history(batch, as_delivered=True).select(*HISTORY_COLUMNS))
+        laid = tables.lay(RACES, clean_repeated(batch, repeated_races(batch), as_delivered=True).select(*HISTORY_COLUMNS))
         rows = laid.rows
         touched = tables.touched(rows)
         before = tables.read(RACES, touched)
         before = rows.where("false") if before is None else before
-        derived = {name: (table, touched) for name, table in update(tables, before, rows, touched).items()}
+        repeated = repeated_races(before.unionByName(rows))
+        again = stored(among(rows, repeated), "races-again")
+        prior = stored(among(before, repeated).join(again.select(RACE_KEY), RACE_KEY, "left_semi"), "earlier-deliveries")
+        new = Batch(before, rows, prior, repeated)
+        derived = {name: (table, touched) for name, table in update(tables, new, touched).items()}
         # New rows lie beside the ones they correct until a bucket has many pieces.
         crowded = set(tables.crowded(RACES, touched))
         if by_time:
-            moved = before.alias("old").join(rows.alias("new"), RACE_KEY).where("old.datetime_utc <> new.datetime_utc")
+            moved = prior.alias("old").join(again.alias("new"), RACE_KEY).where("old.datetime_utc <> new.datetime_utc")
             crowded.update(tables.touched(moved.select("player_id")))
         if crowded:
             whole = tables.read(RACES, crowded).unionByName(rows.where(tables.bucket().isin(crowded)))
@@ -77,16 +96,9 @@ def _start(stream: DataFrame, handler, checkpoint: str, trigger: dict | None, na
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def _kept(tables: StoredTables, name: str, touched: list[int], new: DataFrame, players: DataFrame) -> DataFrame:
-    """``new`` rows of ``players`` beside the stored rows of the other players in the touched buckets."""
-    old = tables.read(name, touched)
-    return new if old is None else new.unionByName(old.join(players, "player_id", "left_anti"))
-
-
-def _monthly(tables: StoredTables, before: DataFrame, rows: DataFrame, touched: list[int]) -> dict[str, DataFrame]:
-    prior = before.join(rows.select(RACE_KEY), RACE_KEY, "left_semi")
-    signed = clean_race_history(prior).withColumn("sign", F.lit(-1)).unionByName(
-        clean_race_history(prior.unionByName(rows)).withColumn("sign", F.lit(1)))
+def _monthly(tables: StoredTables, new: Batch, touched: list[int]) -> dict[str, DataFrame]:
+    signed = clean_race_history(new.prior).withColumn("sign", F.lit(-1)).unionByName(
+        clean_repeated(new.prior.unionByName(new.rows), new.repeated).withColumn("sign", F.lit(1)))
     s = F.col("sign")
     months = signed.groupBy("player_id", "year_month").agg(
         F.sum(s).cast("long").alias("races"),
@@ -110,18 +122,14 @@ def read_monthly_speed(spark: SparkSession, root: str) -> DataFrame:
         "player_id", "year_month", "races", frame_mean(F.col("wpm_units"), F.col("speeds")).alias("avg_wpm"))
 
 
-def _by_player(name: str, report):
-    """Computes ``report`` anew for the players of a batch, from their rows in the touched buckets."""
-    def update(tables: StoredTables, before: DataFrame, rows: DataFrame, touched: list[int]) -> dict[str, DataFrame]:
-        players = rows.select("player_id").distinct()
-        own = clean_race_history(before.join(players, "player_id", "left_semi").unionByName(rows))
-        return {name: _kept(tables, name, touched, report(own), players)}
-    return update
+def _careers(tables: StoredTables, new: Batch, touched: list[int]) -> dict[str, DataFrame]:
+    """Computes the summaries anew from all rows of the touched buckets."""
+    return {CAREERS: career_stats(clean_repeated(new.before.unionByName(new.rows), new.repeated))}
 
 
 def start_career_stats(stream: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keeps every player's career summary under ``root``."""
-    return _start(stream, _handler(root, _by_player(CAREERS, career_stats)), checkpoint, trigger, "career_stats")
+    return _start(stream, _handler(root, _careers), checkpoint, trigger, "career_stats")
 
 
 def read_career_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -135,10 +143,10 @@ def _hours(start: str, end: str, slack: int) -> Column:
     return F.explode(F.sequence(hour(start, -slack), hour(end, slack)))
 
 
-def _sessions_near(tables: StoredTables, before: DataFrame, rows: DataFrame, touched: list[int]) -> dict[str, DataFrame]:
+def _sessions_near(tables: StoredTables, new: Batch, touched: list[int]) -> dict[str, DataFrame]:
     seen = [*RACE_KEY, "datetime_utc", "wpm"]
-    prior = clean_race_history(before.join(rows.select(RACE_KEY), RACE_KEY, "left_semi"))
-    now = clean_race_history(prior.select(*HISTORY_COLUMNS).unionByName(rows)).select(*seen)
+    prior = stored(clean_race_history(new.prior), "earlier-races")
+    now = clean_repeated(prior.select(*HISTORY_COLUMNS).unionByName(new.rows), new.repeated).select(*seen)
     was = prior.select(*RACE_KEY, F.col("datetime_utc").alias("old_time"), F.col("wpm").alias("old_wpm"))
     # A race delivered again without a change touches no session.
     same = F.col("datetime_utc").eqNullSafe(F.col("old_time")) & F.col("wpm").eqNullSafe(F.col("old_wpm"))
@@ -153,8 +161,8 @@ def _sessions_near(tables: StoredTables, before: DataFrame, rows: DataFrame, tou
     near = near.where((away("at", "started_at") <= SESSION_BREAK_SECONDS) & (away("ended_at", "at") <= SESSION_BREAK_SECONDS))
     near = stored(near.select("player_id", "started_at", "ended_at").distinct(), "near-sessions")
     first, last = near.agg(F.min("started_at"), F.max("ended_at")).first()
-    others = before.where(F.col("datetime_utc").between(F.lit(first), F.lit(last))).join(rows.select(RACE_KEY), RACE_KEY, "left_anti")
-    still = clean_race_history(others).select(*seen).unionByName(now.where("not changed").select(*seen))
+    others = new.before.where(F.col("datetime_utc").between(F.lit(first), F.lit(last))).join(prior.select(RACE_KEY), RACE_KEY, "left_anti")
+    still = clean_repeated(others, new.repeated).select(*seen).unionByName(now.where("not changed").select(*seen))
     inside = still.withColumn("hour", _hours("datetime_utc", "datetime_utc", 0)).join(
         near.withColumn("hour", _hours("started_at", "ended_at", 0)), ["player_id", "hour"]).where("datetime_utc between started_at and ended_at")
     rebuilt = sessions(inside.select(*seen).unionByName(now.where("changed").select(*seen))).drop("session_no")

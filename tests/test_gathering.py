@@ -29,3 +29,15 @@ def test_gathered_rows_stay_where_they_are(spark):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def test_current_races_from_repeated_ones(spark):
+    from racelens.sources.history import clean_race_history, clean_repeated, repeated_races
+    late = dt.datetime(2025, 2, 1)
+    rows = history(spark, [(1, 1, 50.0, 0.9, 1, 2, 5, "2024-01-01 10:00:00"), (1, 1, 40.0, 0.9, 2, 2, 5, "2024-01-01 10:00:00", late),
+                           (1, 2, float("nan"), None, None, 1, None, "2024-01-01 10:05:00"), (1, None, 60.0, 0.9, 1, 2, 5, "2024-01-02 10:00:00"),
+                           (1, None, 61.0, 0.9, 1, 2, 5, "2024-01-02 10:00:00"), (None, 1, 70.0, 1.0, 1, 2, 5, "2024-01-03 10:00:00")])
+    repeated = repeated_races(rows)
+    assert repeated.count() == 2
+    for as_delivered in (False, True):
+        assert _rows(clean_repeated(rows, repeated, as_delivered)) == _rows(clean_race_history(rows, as_delivered))
