@@ -17,6 +17,7 @@ that all other rows need not be shuffled to find their current values.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from racelens.functions.exact import TOTAL, units
+from racelens.operators.joins import gathered
 from racelens.operators.sequence import blocked_scan, frame_mean, time_block
 from racelens.plans.charts import career_stats
 from racelens.plans.history import SESSION_BREAK_SECONDS, sessions
@@ -143,6 +145,12 @@ def _hours(start: str, end: str, slack: int) -> Column:
     return F.explode(F.sequence(hour(start, -slack), hour(end, slack)))
 
 
+def _grouped(races: DataFrame) -> DataFrame:
+    """The sessions of ``races``, which are shuffled once for it; kept as a table."""
+    with gathered(races, ["player_id"]) as parts:
+        return stored(reduce(DataFrame.unionByName, [sessions(part) for part in parts]).drop("session_no"), "sessions")
+
+
 def _sessions_near(tables: StoredTables, new: Batch, touched: list[int]) -> dict[str, DataFrame]:
     seen = [*RACE_KEY, "datetime_utc", "wpm"]
     prior = stored(clean_race_history(new.prior), "earlier-races")
@@ -153,7 +161,7 @@ def _sessions_near(tables: StoredTables, new: Batch, touched: list[int]) -> dict
     now = stored(now.join(was, RACE_KEY, "left").withColumn("changed", ~same).drop("old_wpm"), "changed-races")
     old = tables.read(SESSIONS, touched)
     if old is None:
-        return {SESSIONS: sessions(now).drop("session_no")}
+        return {SESSIONS: _grouped(now.select(*seen))}
     times = now.where("changed").select("player_id", F.explode(F.array("datetime_utc", "old_time")).alias("at")).where("at IS NOT NULL")
     away = lambda one, other: F.timestamp_diff("SECOND", F.col(one), F.col(other))
     near = old.withColumn("hour", _hours("started_at", "ended_at", SESSION_BREAK_SECONDS)).join(
@@ -165,7 +173,7 @@ def _sessions_near(tables: StoredTables, new: Batch, touched: list[int]) -> dict
     still = clean_repeated(others, new.repeated).select(*seen).unionByName(now.where("not changed").select(*seen))
     inside = still.withColumn("hour", _hours("datetime_utc", "datetime_utc", 0)).join(
         near.withColumn("hour", _hours("started_at", "ended_at", 0)), ["player_id", "hour"]).where("datetime_utc between started_at and ended_at")
-    rebuilt = sessions(inside.select(*seen).unionByName(now.where("changed").select(*seen))).drop("session_no")
+    rebuilt = _grouped(stored(inside.select(*seen).unionByName(now.where("changed").select(*seen)), "races-to-group"))
     return {SESSIONS: rebuilt.unionByName(old.join(near, ["player_id", "started_at"], "left_anti"))}
 
 
