@@ -47,7 +47,7 @@ def apply_exports(tables: StoredTables, exports: DataFrame, races: DataFrame, do
     loaded = tables.lay("loaded", loaded_rows(parsed).join(parsed.select("export_id", "uploaded_at"), "export_id"))
     new = loaded.rows.select("player_id", "race_num", *VALUES, F.lit("export").alias("source"), "export_id", "uploaded_at", "line_no")
     touched = None if known is None else tables.touched(loaded.rows)
-    before = _from_log(races) if known is None else tables.read("history", touched)
+    before = stored(_from_log(races), "logged-races") if known is None else tables.read("history", touched)
     # Only players with new uploads have races to merge; there is one row for each of them.
     players = F.broadcast(new.select(F.col("player_id").alias("uploader")).distinct())
     own = F.col("player_id").eqNullSafe(F.col("uploader"))
@@ -76,7 +76,9 @@ def upload_changes(races: DataFrame, loaded: DataFrame, accepted: DataFrame) ->
     """
     values = F.struct(*VALUES)
     lines = loaded.where("race_num IS NOT NULL").groupBy("export_id", "race_num").agg(F.max_by(values, "line_no").alias("now"))
-    log = races.where("race_num IS NOT NULL").select("player_id", "race_num", values.alias("now"))
+    # Only players with uploads have changes to report.
+    uploaders = F.broadcast(accepted.select("player_id").distinct())
+    log = races.where("race_num IS NOT NULL").join(uploaders, "player_id", "left_semi").select("player_id", "race_num", values.alias("now"))
     versions = log.unionByName(lines.join(accepted, "export_id"), allowMissingColumns=True)
     upload = ["uploaded_at", "export_id"]
     before = F.lag("now").over(Window.partitionBy("player_id", "race_num").orderBy(*[F.col(x).asc_nulls_first() for x in upload]))

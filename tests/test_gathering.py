@@ -41,3 +41,19 @@ def test_current_races_from_repeated_ones(spark):
     assert repeated.count() == 2
     for as_delivered in (False, True):
         assert _rows(clean_repeated(rows, repeated, as_delivered)) == _rows(clean_race_history(rows, as_delivered))
+
+
+def test_uploads_read_the_race_log_once(spark, tmp_path):
+    from racelens.plans.uploads import apply_exports
+    from racelens.sources.history import clean_race_history
+    from racelens.sources.stored import StoredTables
+    read = spark.sparkContext.accumulator(0)
+    seen = F.udf(lambda n: read.add(1) or n, "long")
+    races = clean_race_history(golden_history(spark)).withColumn("num_racers", seen("num_racers"))
+    # A made-up upload.
+    exports = spark.createDataFrame([(1, 7, dt.datetime(2024, 4, 1), "races.csv", GOLDEN_CSV)],
+                                    "export_id long, player_id long, uploaded_at timestamp, file_name string, csv_text string")
+    tables = StoredTables(spark, str(tmp_path))
+    apply_exports(tables, exports, races)
+    assert tables.read("history").count() == 12
+    assert read.value == 12
