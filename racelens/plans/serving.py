@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from racelens.operators.joins import HEAVY_ROWS, key_counts, rows_of
+from racelens.operators.joins import HEAVY_ROWS, gathered, key_counts, rows_of
 from racelens.plans.batch import CHART_BY_REPORT
 from racelens.plans.insights import INSIGHTS_BY_REPORT
 from racelens.session import stored
@@ -70,7 +70,8 @@ def serve_report_requests(outcomes: DataFrame, races: DataFrame, loaded: DataFra
     """
     req = stored(outcomes.withColumn(DATASET, dataset_key(F.col("export_id"), F.col("player_id"))), "requests")
     data = stored(requested_datasets(req, races, loaded), "requested-races")
-    results = stored(report_results(req, data), "report-results")
+    with gathered(data, [DATASET]) as parts:
+        results = stored(reduce(DataFrame.unionByName, [report_results(req, part) for part in parts]), "report-results")
     found = results.groupBy(DATASET, "report_name").agg(
         F.count_if(F.col("part") == "chart").alias("_rows"), F.max(F.when(F.col("part") == "insights", F.col("payload"))).alias("insights"))
     ok = F.col("status") == "ok"
